@@ -410,24 +410,35 @@ def default_column_specs(tables: dict[str, DataFrame], specs_df: DataFrame) -> l
     return out
 
 
-def validate_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None,
-                    table_names=BRONZE_TABLES) -> DataFrame:
-    """Validate every bronze column with the four default rules; route the results."""
-    tables, specs_df, sets = _inputs(spark, data_dir, table_names)
+def validate_table_frames(spark: SparkSession, tables: dict[str, DataFrame], specs_df: DataFrame, sets: ValueSets,
+                          lake: Lake, missing: list[str] = ()) -> DataFrame:
+    """The four default rules over the given tables, routed into passed, failed and errors."""
     specs = default_column_specs(tables, specs_df)
     outcomes = rules.evaluate(tables, specs, sets)
     exec_id, run_ts = run_stamp()
     results = long_results(spark, tables, outcomes, sets, exec_id, run_ts)
-    missing = [n for n in table_names if n not in tables]
     if missing:
         err = spark.createDataFrame(
             [(n, None, None, None, None, "Other", "Failed", "Error", f"Table {n} does not exist", "N/A", exec_id, run_ts)
              for n in missing], RESULT_SCHEMA)
         results = results.unionByName(err)
-    lake = lake or Lake(spark, fresh_folder(spark, "validate-tables"))
     return route_results(lake, results, "gx_dq_validation").select(*RESULT_COLUMNS)
 
 
+def validate_tables(spark: SparkSession, data_dir: str, lake: Lake | None = None,
+                    table_names=BRONZE_TABLES) -> DataFrame:
+    """Validate every bronze column with the four default rules; route the results.
+
+    Every column gets the existence and type-list rules; approved-set rules
+    run where an enabled check spec names the column.  A table that cannot
+    be opened gives an Error row and the others go on.
+    """
+    tables, specs_df, sets = _inputs(spark, data_dir, table_names)
+    missing = [n for n in table_names if n not in tables]
+    lake = lake or Lake(spark, fresh_folder(spark, "validate-tables"))
+    return validate_table_frames(spark, tables, specs_df, sets, lake, missing)
+
+
 def failure_summary(spark: SparkSession, data_dir: str, sample_size: int = 10) -> DataFrame:
     """Per row-level spec: failing-row count and the ten smallest failing row ids."""
     row_rules = ["expect_column_values_to_not_be_null", "expect_column_values_to_be_unique",
