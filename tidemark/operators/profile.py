@@ -1,9 +1,10 @@
 """Column profiling and sampling.
 
-Statistics for all columns of a table come from one aggregate (one scan);
-exact distinct counts ride in the same aggregate.  The approximate profile
-swaps them for HyperLogLog++ sketches, which merge across tasks in any
-order, and recounts exactly only the columns the sketch shows to be small.
+Statistics for all columns of a table come from one scan: cells are
+unpivoted to (column, typed cell) and grouped, which gives exact distinct
+counts without the row expansion of many distinct aggregates.  The
+approximate profile uses HyperLogLog++ sketches, which merge across tasks
+in any order, and recounts exactly only the columns the sketch shows small.
 """
 
 from __future__ import annotations
@@ -33,51 +34,127 @@ def profile_value(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+def _cell(v: Column, dtype: T.DataType) -> Column:
+    """A cell as (d, l, s): exactly one field set for a present value, all NULL for a missing one.
+
+    Doubles go to d, integral, temporal and boolean values to l (exact), and
+    everything else to s as text.  Grouping and ordering on this struct is
+    cheap and follows each column's own order.
+    """
+    none_d, none_l, none_s = F.lit(None).cast("double"), F.lit(None).cast("long"), F.lit(None).cast("string")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.struct(v.cast("double").alias("d"), none_l.alias("l"), none_s.alias("s"))
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return F.struct(none_d.alias("d"), v.cast("long").alias("l"), none_s.alias("s"))
+    if isinstance(dtype, T.TimestampType):
+        return F.struct(none_d.alias("d"), F.unix_micros(v).alias("l"), none_s.alias("s"))
+    if isinstance(dtype, T.DateType):
+        return F.struct(none_d.alias("d"), F.unix_date(v).cast("long").alias("l"), none_s.alias("s"))
+    if isinstance(dtype, T.BooleanType):
+        return F.struct(none_d.alias("d"), v.cast("long").alias("l"), none_s.alias("s"))
+    if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
+        return F.struct(none_d.alias("d"), none_l.alias("l"), F.to_json(v).alias("s"))
+    return F.struct(none_d.alias("d"), none_l.alias("l"), v.cast("string").alias("s"))
+
+
+def _cell_text(cell: Column, dtype: T.DataType, time_zone: str) -> Column:
+    """The text of a cell struct built by ``_cell`` for a column of ``dtype``."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return value_text(cell["d"], T.DoubleType(), time_zone)
+    if isinstance(dtype, T.TimestampType):
+        return value_text(F.timestamp_micros(cell["l"]), dtype, time_zone)
+    if isinstance(dtype, T.DateType):
+        return F.date_from_unix_date(cell["l"].cast("int")).cast("string")
+    if isinstance(dtype, T.BooleanType):
+        return (cell["l"] == 1).cast("string")
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return cell["l"].cast("string")
+    return cell["s"]
+
+
+def value_counts(df: DataFrame) -> DataFrame:
+    """Rows per (column position i, distinct cell c), missing cells included.
+
+    Partial aggregation before the shuffle keeps hot values cheap."""
+    items = [F.struct(F.lit(i).alias("i"), _cell(profile_value(F.col(f"`{f.name}`"), f.dataType), f.dataType).alias("c"))
+             for i, f in enumerate(df.schema.fields)]
+    return df.select(F.inline(F.array(*items))).groupBy("i", "c").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _present(c: str = "c") -> Column:
+    return F.col(f"{c}.d").isNotNull() | F.col(f"{c}.l").isNotNull() | F.col(f"{c}.s").isNotNull()
+
+
+def _texts(per: DataFrame, fields, time_zone: str) -> DataFrame:
+    """Turn the lo/hi cell structs of each column into text, by the column's type."""
+    lo_txt, hi_txt = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for i, f in enumerate(fields):
+        lo_txt = F.when(F.col("i") == i, _cell_text(F.col("lo"), f.dataType, time_zone)).otherwise(lo_txt)
+        hi_txt = F.when(F.col("i") == i, _cell_text(F.col("hi"), f.dataType, time_zone)).otherwise(hi_txt)
+    return per.withColumn("min", lo_txt).withColumn("max", hi_txt)
+
+
 def column_stats(tables: dict[str, DataFrame], exact: bool = True, time_zone: str = "UTC",
-                 rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+                 rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
     """One row per column: count, distinct, nulls, min and max (as text).
 
-    ``exact=False`` estimates distinct counts with HyperLogLog++ (relative
-    standard deviation ``rsd``) and then counts exactly every column whose
-    estimate is under twice ``exact_below``, so small cardinalities are exact.
+    Exact: one scan per table.  Every cell becomes (column, typed cell); a
+    grouping on (column, cell) -- partially aggregated before the shuffle --
+    yields per column the non-NULL count, NULL count, distinct count, and the
+    minimum and maximum in the column's own order.  This avoids the row
+    expansion that many distinct aggregates in one aggregate would cause.
+
+    Approximate (``exact=False``): one aggregate of HyperLogLog++ sketches
+    (relative standard deviation ``rsd``) with exact counts and extremes;
+    columns whose estimate is under twice ``exact_below`` are then counted
+    exactly, so small cardinalities are exact.
     """
     out = None
     for tname, df in tables.items():
-        aggs, cols = [], []
-        for i, f in enumerate(df.schema.fields):
-            v = profile_value(F.col(f"`{f.name}`"), f.dataType)
-            d = F.count_distinct(v) if exact else F.approx_count_distinct(v, rsd)
-            aggs += [F.count(v).alias(f"c{i}"), F.count_if(v.isNull()).alias(f"n{i}"), d.alias(f"d{i}")]
-            if _orderable(f.dataType):
-                aggs += [value_text(F.min(v), f.dataType, time_zone).alias(f"lo{i}"),
-                         value_text(F.max(v), f.dataType, time_zone).alias(f"hi{i}")]
-            else:
-                aggs += [F.lit(None).cast("string").alias(f"lo{i}"), F.lit(None).cast("string").alias(f"hi{i}")]
-            cols.append((i, f.name))
-        if not cols:
+        fields = df.schema.fields
+        if not fields:
             continue
-        row = df.agg(*aggs)
-        if not exact:
-            row = _exact_small(df, row, cols, exact_below)
-        long = row.select(F.inline(F.array(*[
-            F.struct(F.lit(tname).alias("table_name"), F.lit(name).alias("column_name"),
-                     F.col(f"c{i}").cast("long").alias("count"), F.col(f"d{i}").cast("long").alias("distinct"),
-                     F.col(f"n{i}").cast("long").alias("nulls"), F.col(f"lo{i}").alias("min"),
-                     F.col(f"hi{i}").alias("max")) for i, name in cols])))
+        lookup = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
+        if exact:
+            present = _present()
+            per = value_counts(df).groupBy("i").agg(
+                F.sum(F.when(present, F.col("n"))).cast("long").alias("count"),
+                F.count_if(present).cast("long").alias("distinct"),
+                F.sum(F.when(~present, F.col("n"))).cast("long").alias("nulls"),
+                F.min(F.when(present, F.col("c"))).alias("lo"),
+                F.max(F.when(present, F.col("c"))).alias("hi"))
+        else:
+            per = _approx_stats(df, time_zone, rsd, exact_below)
+        per = _texts(per, fields, time_zone)
+        long = per.join(F.broadcast(lookup), "i").select(  # one row per column
+            F.lit(tname).alias("table_name"), "column_name",
+            F.coalesce("count", F.lit(0)).cast("long").alias("count"), F.col("distinct").cast("long").alias("distinct"),
+            F.coalesce("nulls", F.lit(0)).cast("long").alias("nulls"), "min", "max")
         out = long if out is None else out.unionByName(long)
     return out
 
 
-def _exact_small(df: DataFrame, row: DataFrame, cols, exact_below: int) -> DataFrame:
-    first = row.first()
-    small = [(i, name) for i, name in cols if first[f"d{i}"] is not None and first[f"d{i}"] <= 2 * exact_below]
+def _approx_stats(df: DataFrame, time_zone, rsd, exact_below) -> DataFrame:
+    fields = df.schema.fields
+    aggs = []
+    for i, f in enumerate(fields):
+        v = profile_value(F.col(f"`{f.name}`"), f.dataType)
+        cell = _cell(v, f.dataType)
+        aggs.append(F.struct(
+            F.lit(i).alias("i"), F.count(v).alias("count"), F.approx_count_distinct(v, rsd).alias("distinct"),
+            F.count_if(v.isNull()).alias("nulls"),
+            F.min(F.when(v.isNotNull(), cell)).alias("lo"), F.max(F.when(v.isNotNull(), cell)).alias("hi")))
+    per = df.agg(F.array(*aggs).alias("a")).select(F.inline("a"))
+    first = {r["i"]: r["distinct"] for r in per.select("i", "distinct").collect()}  # one row per column
+    small = [i for i, d in first.items() if d is not None and d <= 2 * exact_below]
     if not small:
-        return row
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    exact = df.agg(*[F.count_distinct(profile_value(F.col(f"`{name}`"), fields[name])).alias(f"x{i}") for i, name in small]).first()
-    fixed = {f"d{i}": exact[f"x{i}"] for i, _ in small}
-    values = [F.lit(fixed[c]).cast("long").alias(c) if c in fixed else F.lit(first[c]).alias(c) for c in row.columns]
-    return row.sparkSession.range(1).select(*values)
+        return per
+    sub = df.select(*[F.col(f"`{fields[i].name}`") for i in small])
+    exact = value_counts(sub).filter(_present()).groupBy("i").agg(F.count(F.lit(1)).alias("x"))
+    mapping = sub.sparkSession.createDataFrame(list(enumerate(small)), "j int, i int")
+    exact = exact.withColumnRenamed("i", "j").join(F.broadcast(mapping), "j").drop("j")
+    return (per.join(exact, "i", "left")
+            .withColumn("distinct", F.coalesce(F.col("x"), F.col("distinct")).cast("long")).drop("x"))
 
 
 def sample_values(tables: dict[str, DataFrame], n: int = 3, time_zone: str = "UTC") -> DataFrame:

@@ -162,13 +162,19 @@ def apply_plan(df: DataFrame, plan: list[dict]) -> tuple[DataFrame, dict[str, st
 
 def _profile(df: DataFrame) -> dict[str, tuple[int, int]]:
     """NULL count (NaN is not NULL here) and distinct non-NULL count per column, one scan."""
-    aggs = []
+    from tidemark.operators.profile import _sort_key
+    items = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
-        v = F.to_json(c) if isinstance(f.dataType, T.MapType) else c
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(v).alias(f"d{i}")]
-    row = df.agg(*aggs).first()
-    return {f.name: (int(row[f"n{i}"]), int(row[f"d{i}"])) for i, f in enumerate(df.schema.fields)}
+        text = F.to_json(c) if isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType)) else c.cast("string")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            text = F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string"))
+        items.append(F.struct(F.lit(i).alias("i"), text.alias("s")))
+    per = (df.select(F.inline(F.array(*items))).groupBy("i", "s").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("i").agg(F.sum(F.when(F.col("s").isNull(), F.col("n"))).alias("nulls"),
+                             F.count("s").alias("distinct")))
+    got = {r["i"]: (int(r["nulls"] or 0), int(r["distinct"])) for r in per.collect()}  # one row per column
+    return {f.name: got.get(i, (0, 0)) for i, f in enumerate(df.schema.fields)}
 
 
 LOG_SCHEMA = ("table_name string, saved_table_name string, column_name string, data_type string, status string, "

@@ -178,12 +178,15 @@ def long_results(spark: SparkSession, tables: dict[str, DataFrame], outcomes: li
 def route_results(lake: Lake, results: DataFrame, prefix: str = "dq_validation") -> DataFrame:
     """Write passed, failed (RowLevel) and errors (every other failure) tables.
 
-    All three are written even when empty.  Returns the union of what was
-    written, read back, so the result is computed once.
+    The long result is computed once and written as one table; the three
+    routed tables are split from what was written.  All three are written
+    even when empty.  Returns the union of the routed tables.
     """
-    passed = results.filter(F.col("Status") == "Passed")
-    failed = results.filter((F.col("Status") == "Failed") & (F.col("Failure_Type") == "RowLevel"))
-    errors = results.filter((F.col("Status") == "Failed") & (F.col("Failure_Type") != "RowLevel"))
+    lake.write(results, "validation", f"{prefix}_results")
+    written = lake.read("validation", f"{prefix}_results")
+    passed = written.filter(F.col("Status") == "Passed")
+    failed = written.filter((F.col("Status") == "Failed") & (F.col("Failure_Type") == "RowLevel"))
+    errors = written.filter((F.col("Status") == "Failed") & (F.col("Failure_Type") != "RowLevel"))
     lake.write(passed, "validation", f"{prefix}_passed")
     lake.write(failed, "validation", f"{prefix}_failed")
     lake.write(errors, "validation", f"{prefix}_errors")
