@@ -162,7 +162,6 @@ def apply_plan(df: DataFrame, plan: list[dict]) -> tuple[DataFrame, dict[str, st
 
 def _profile(df: DataFrame) -> dict[str, tuple[int, int]]:
     """NULL count (NaN is not NULL here) and distinct non-NULL count per column, one scan."""
-    from tidemark.operators.profile import _sort_key
     items = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
