@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,9 @@ AGGREGATE_RULES = (
 # in generated code); larger ones are joined.
 INLINE_SET_LIMIT = 10_000
 
+# Independent check jobs submitted to Spark at once.
+PARALLEL_JOBS = 4
+
 
 @dataclass
 class Spec:
@@ -278,66 +282,96 @@ def evaluate(tables: dict[str, DataFrame], specs: list[Spec], sets: ValueSets,
             continue
         by_table.setdefault(s.table_name, []).append(s)
 
+    jobs = []  # independent Spark jobs; each returns a list of outcomes
     for tname, tspecs in by_table.items():
         df = tables[tname]
-        stats = zscore_stats(df, tspecs)
-        fused: list[tuple[Spec, str, Column]] = []   # (spec, key, aggregate)
-        rest: list[Spec] = []
+        fused_specs, rest = [], []
         for s in tspecs:
-            dtype = df.schema[s.column_name].dataType
-            c = _col(s.column_name)
-            v = nan_to_null(c, dtype)
-            r = s.rule
-            if r == "expect_column_to_exist":
+            if s.rule == "expect_column_to_exist":
                 out.append(Outcome(s, "ok", passed=True))
-                continue
-            if r == "expect_column_values_to_be_in_type_list" and s.arg("mode", "schema") != "values":
+            elif s.rule == "expect_column_values_to_be_in_type_list" and s.arg("mode", "schema") != "values":
                 types = [t.lower() for t in (s.arg("types") or catalog.DEFAULT_TYPE_LIST)]
-                actual = type_name(dtype)
+                actual = type_name(df.schema[s.column_name].dataType)
                 ok = actual in types or (actual == "integer" and "int" in types)
                 out.append(Outcome(s, "ok", passed=ok, observed_text=actual,
                                    failure_type=None if ok else "TypeMismatch"))
-                continue
-            pred = row_failure(s, df, sets, stats) if r in ROW_RULES or r == "expect_column_values_to_be_in_type_list" else None
-            if pred is not None:
-                fused.append((s, "failed", F.count_if(pred)))
-                continue
-            if r in ("expect_column_min_to_be_between",):
-                fused.append((s, "obs", F.min(v).cast("double")))
-            elif r == "expect_column_max_to_be_between":
-                fused.append((s, "obs", F.max(v).cast("double")))
-            elif r == "expect_column_mean_to_be_between":
-                fused.append((s, "obs", F.avg(v.cast("double"))))
-            elif r == "expect_column_sum_to_be_between":
-                fused.append((s, "obs", _sum_expr(v, dtype)))
-            elif r == "expect_column_stdev_to_be_between":
-                fused.append((s, "obs", F.stddev_samp(v.cast("double"))))
-            elif r == "expect_column_proportion_of_unique_values_to_be_between":
-                fused.append((s, "obs", F.try_divide(F.count_distinct(nan_to_null(c, dtype)).cast("double"),
-                                                     F.count(F.lit(1)).cast("double"))))
+            elif _fusable(s, df, sets):
+                fused_specs.append(s)
             else:
                 rest.append(s)
-        if fused:
-            row = df.agg(*[a.alias(f"a{i}") for i, (_, _, a) in enumerate(fused)]).first()
-            for i, (s, key, _) in enumerate(fused):
-                val = row[f"a{i}"]
-                if key == "failed":
-                    n = int(val)
-                    out.append(Outcome(s, "ok", passed=n == 0, failed_rows=n,
-                                       failure_type=None if n == 0 else "RowLevel"))
-                else:
-                    obs = None if val is None else float(val)
-                    ok = within(obs, s.arg("lo"), s.arg("hi"))
-                    out.append(Outcome(s, "ok", passed=ok, observed=obs,
-                                       failure_type=None if ok else "Aggregate"))
+        if fused_specs:
+            jobs.append(lambda df=df, fs=fused_specs: _evaluate_fused(df, fs, sets))
         for s in rest:
-            try:
-                out.extend(_evaluate_alone(df, s, sets, expected, distributions))
-            except Exception as exc:  # one failing spec does not stop the others
-                out.append(Outcome(s, "error", failure_type="Error", message=str(exc).splitlines()[0][:500]))
+            jobs.append(lambda df=df, s=s: _guarded(df, s, sets, expected, distributions))
+    # Independent jobs run concurrently; Spark interleaves their tasks on idle cores.
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        for result in pool.map(lambda job: job(), jobs):
+            out.extend(result)
+    order = {id(s): i for i, s in enumerate(specs)}
+    out.sort(key=lambda o: order.get(id(o.spec), 0))
+    return out
+
+
+def _fusable(s: Spec, df: DataFrame, sets: ValueSets) -> bool:
+    if s.rule in ROW_RULES or s.rule == "expect_column_values_to_be_in_type_list":
+        if s.rule == "expect_column_value_z_scores_to_be_less_than":
+            return False
+        return row_failure(s, df, sets) is not None
+    return s.rule in ("expect_column_min_to_be_between", "expect_column_max_to_be_between",
+                      "expect_column_mean_to_be_between", "expect_column_sum_to_be_between",
+                      "expect_column_stdev_to_be_between",
+                      "expect_column_proportion_of_unique_values_to_be_between")
+
+
+def _evaluate_fused(df: DataFrame, specs: list[Spec], sets: ValueSets) -> list[Outcome]:
+    """All simple row predicates and plain aggregates of one table in ONE aggregate."""
+    fused = []
+    for s in specs:
+        dtype = df.schema[s.column_name].dataType
+        c = _col(s.column_name)
+        v = nan_to_null(c, dtype)
+        r = s.rule
+        pred = row_failure(s, df, sets) if r in ROW_RULES or r == "expect_column_values_to_be_in_type_list" else None
+        if pred is not None:
+            fused.append((s, "failed", F.count_if(pred)))
+        elif r == "expect_column_min_to_be_between":
+            fused.append((s, "obs", F.min(v).cast("double")))
+        elif r == "expect_column_max_to_be_between":
+            fused.append((s, "obs", F.max(v).cast("double")))
+        elif r == "expect_column_mean_to_be_between":
+            fused.append((s, "obs", F.avg(v.cast("double"))))
+        elif r == "expect_column_sum_to_be_between":
+            fused.append((s, "obs", _sum_expr(v, dtype)))
+        elif r == "expect_column_stdev_to_be_between":
+            fused.append((s, "obs", F.stddev_samp(v.cast("double"))))
+        elif r == "expect_column_proportion_of_unique_values_to_be_between":
+            fused.append((s, "obs", F.try_divide(F.count_distinct(v).cast("double"), F.count(F.lit(1)).cast("double"))))
+    try:
+        row = df.agg(*[a.alias(f"a{i}") for i, (_, _, a) in enumerate(fused)]).first()
+    except Exception as exc:  # a failing fused aggregate: retry each check alone
+        if len(fused) == 1:
+            return [Outcome(fused[0][0], "error", failure_type="Error", message=str(exc).splitlines()[0][:500])]
+        return [o for s, _, _ in fused for o in _evaluate_fused(df, [s], sets)]
+    out = []
+    for i, (s, key, _) in enumerate(fused):
+        val = row[f"a{i}"]
+        if key == "failed":
+            n = int(val)
+            out.append(Outcome(s, "ok", passed=n == 0, failed_rows=n, failure_type=None if n == 0 else "RowLevel"))
+        else:
+            obs = None if val is None else float(val)
+            ok = within(obs, s.arg("lo"), s.arg("hi"))
+            out.append(Outcome(s, "ok", passed=ok, observed=obs, failure_type=None if ok else "Aggregate"))
     return out
 
 
+def _guarded(df, s, sets, expected, distributions) -> list[Outcome]:
+    try:
+        return _evaluate_alone(df, s, sets, expected, distributions)
+    except Exception as exc:  # one failing spec does not stop the others
+        return [Outcome(s, "error", failure_type="Error", message=str(exc).splitlines()[0][:500])]
+
+
 def _evaluate_alone(df: DataFrame, s: Spec, sets: ValueSets, expected, distributions) -> list[Outcome]:
     dtype = df.schema[s.column_name].dataType
     c = _col(s.column_name)
@@ -402,7 +436,9 @@ def _evaluate_alone(df: DataFrame, s: Spec, sets: ValueSets, expected, distribut
         ok = pv is not None and pv > float(s.arg("threshold", 0.05))
         return [Outcome(s, "ok", passed=ok, observed=pv, failure_type=None if ok else "Aggregate")]
     if r == "expect_column_value_z_scores_to_be_less_than":
-        return [Outcome(s, "ok", passed=True, failed_rows=0)]
+        pred = row_failure(s, df, sets, zscore_stats(df, [s]))
+        n = int(df.agg(F.count_if(pred)).first()[0])
+        return [Outcome(s, "ok", passed=n == 0, failed_rows=n, failure_type=None if n == 0 else "RowLevel")]
     raise ValueError(f"rule {r} cannot be evaluated on column {s.column_name}")
 
 
