@@ -1,4 +1,4 @@
-"""Jobs on the odd tables (NULLs, repeated rows, repeated keys) keep their contracts' laws."""
+"""Jobs on the odd tables (NULLs, repeated rows, repeated keys) keep their laws and match the reference SQL."""
 
 import pytest
 from pyspark.sql import functions as F
