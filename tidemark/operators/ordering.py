@@ -87,14 +87,15 @@ def count_order_breaks(df: DataFrame, column: str, order_by, partition_by, incre
 
 
 def order_break_rows(df: DataFrame, column: str, order_by, partition_by, increasing=True,
-                     id_col: str | None = None) -> DataFrame:
+                     id_col: str | None = None, breaks: DataFrame | None = None) -> DataFrame:
     """The failing rows themselves: for each failing group, its first row.
 
     Exact copies of that row share key and value; the one with the smallest
-    ``id_col`` stands for them.
+    ``id_col`` stands for them.  ``breaks`` reuses an ``order_breaks`` result.
     """
     pk, ok = _key_cols(partition_by, order_by)
-    breaks = order_breaks(df, column, order_by, partition_by, increasing)
+    if breaks is None:
+        breaks = order_breaks(df, column, order_by, partition_by, increasing)
     dtype = df.schema[column].dataType
     id_col = id_col or df.columns[0]
     rows = df.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(partition_by, pk)],

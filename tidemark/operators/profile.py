@@ -95,7 +95,7 @@ def _texts(per: DataFrame, fields, time_zone: str) -> DataFrame:
 
 
 def column_stats(tables: dict[str, DataFrame], exact: bool = True, time_zone: str = "UTC",
-                 rsd: float = 0.02, exact_below: int = 100) -> DataFrame:
+                 rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """One row per column: count, distinct, nulls, min and max (as text).
 
     Exact: one scan per table.  Every cell becomes (column, typed cell); a
@@ -135,16 +135,24 @@ def column_stats(tables: dict[str, DataFrame], exact: bool = True, time_zone: st
 
 
 def _approx_stats(df: DataFrame, time_zone, rsd, exact_below) -> DataFrame:
+    """Counts, extremes and a HyperLogLog++ distinct estimate per column, from one scan.
+
+    Cells are unpivoted and aggregated per column, so each aggregation buffer
+    holds one column's sketch; partial aggregation leaves one small buffer
+    per task and column before the shuffle.  Columns estimated under twice
+    ``exact_below`` are then recounted exactly.
+    """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        v = profile_value(F.col(f"`{f.name}`"), f.dataType)
-        cell = _cell(v, f.dataType)
-        aggs.append(F.struct(
-            F.lit(i).alias("i"), F.count(v).alias("count"), F.approx_count_distinct(v, rsd).alias("distinct"),
-            F.count_if(v.isNull()).alias("nulls"),
-            F.min(F.when(v.isNotNull(), cell)).alias("lo"), F.max(F.when(v.isNotNull(), cell)).alias("hi")))
-    per = df.agg(F.array(*aggs).alias("a")).select(F.inline("a"))
+    items = [F.struct(F.lit(i).alias("i"), _cell(profile_value(F.col(f"`{f.name}`"), f.dataType), f.dataType).alias("c"))
+             for i, f in enumerate(fields)]
+    present = _present()
+    per = (df.select(F.inline(F.array(*items))).groupBy("i").agg(
+        F.count_if(present).cast("long").alias("count"),
+        F.approx_count_distinct(F.when(present, F.col("c")), rsd).alias("distinct"),
+        F.count_if(~present).cast("long").alias("nulls"),
+        F.min(F.when(present, F.col("c"))).alias("lo"),
+        F.max(F.when(present, F.col("c"))).alias("hi")))
+    per = per.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else per
     first = {r["i"]: r["distinct"] for r in per.select("i", "distinct").collect()}  # one row per column
     small = [i for i, d in first.items() if d is not None and d <= 2 * exact_below]
     if not small:

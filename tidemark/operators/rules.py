@@ -248,6 +248,7 @@ class Outcome:
     quantile_passed: bool | None = None
     failure_type: str | None = None
     message: str | None = None
+    detail: object = None       # reusable intermediate result, e.g. the order breaks
 
 
 def _sum_expr(v: Column, dtype: T.DataType) -> Column:
@@ -395,8 +396,10 @@ def _evaluate_alone(df: DataFrame, s: Spec, sets: ValueSets, expected, distribut
         missing_cols = [x for x in order_by + part if x not in df.columns]
         if missing_cols:
             raise ValueError(f"Column {missing_cols[0]} does not exist")
-        n = ordering.count_order_breaks(df, s.column_name, order_by, part, inc).first()["failed_rows"]
-        return [Outcome(s, "ok", passed=n == 0, failed_rows=int(n), failure_type=None if n == 0 else "RowLevel")]
+        breaks = ordering.order_breaks(df, s.column_name, order_by, part, inc)
+        n = breaks.count()
+        return [Outcome(s, "ok", passed=n == 0, failed_rows=int(n), failure_type=None if n == 0 else "RowLevel",
+                        detail=breaks)]
     if r == "expect_column_most_common_value_to_be_in_set":
         v = value_text(nan_to_null(c, dtype), dtype)
         counts = df.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").count()

@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import inference, profile, references, replies
-from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, read_tables, session_time_zone
+from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, read_tables, run_concurrently, session_time_zone
 from tidemark.sources.lake import Lake
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, exact distinct count, NULL count, minimum and maximum of every bronze column."""
-    return profile.column_stats(read_tables(spark, data_dir), exact=True, time_zone=session_time_zone(spark))
+    return profile.column_stats(read_tables(spark, data_dir, spread_out=True), exact=True, time_zone=session_time_zone(spark))
 
 
 def column_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """As column_stats with a sketch-based distinct estimate (exact for small cardinalities)."""
-    out = profile.column_stats(read_tables(spark, data_dir), exact=False, time_zone=session_time_zone(spark))
+    out = profile.column_stats(read_tables(spark, data_dir, spread_out=True), exact=False, time_zone=session_time_zone(spark))
     return out.withColumnRenamed("distinct", "distinct_approx")
 
 
 def sample_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three distinct example values per bronze column, as text."""
-    return profile.sample_values(read_tables(spark, data_dir), 3, session_time_zone(spark))
+    return profile.sample_values(read_tables(spark, data_dir, spread_out=True), 3, session_time_zone(spark))
 
 
 def dynamic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def load_layer_tables(spark: SparkSession, data_dir: str, lake: Lake | None = No
 
 def infer_and_compare_types(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Propose a type per bronze column from its values; compare with the actual type."""
-    out = inference.compare_types(spark, read_tables(spark, data_dir))
+    out = inference.compare_types(spark, read_tables(spark, data_dir, spread_out=True))
     lake = lake or Lake(spark, fresh_folder(spark, "types"))
     lake.write(out, "metadata", "schema_type_comparison")
     return lake.read("metadata", "schema_type_comparison")
@@ -59,10 +59,10 @@ def infer_and_compare_types(spark: SparkSession, data_dir: str, lake: Lake | Non
 def detect_column_anomalies(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The main anomaly of each column of each non-empty bronze table, into an anomaly log."""
     detected_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    rows = []
-    for tname, df in read_tables(spark, data_dir).items():
-        for col, reason, sev, conf in inference.detect_anomalies(df):
-            rows.append((tname, col, reason, sev, float(conf), detected_at))
+    tables = read_tables(spark, data_dir, spread_out=True)
+    found = run_concurrently([lambda df=df: inference.detect_anomalies(df) for df in tables.values()])
+    rows = [(tname, col, reason, sev, float(conf), detected_at)
+            for tname, per in zip(tables, found) for col, reason, sev, conf in per]
     out = spark.createDataFrame(rows, "table string, column string, reason string, severity string, "
                                       "confidence_score double, detected_at string")
     lake = lake or Lake(spark, fresh_folder(spark, "anomalies"))
@@ -72,7 +72,9 @@ def detect_column_anomalies(spark: SparkSession, data_dir: str, lake: Lake | Non
 
 def classify_column_roles(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Exactly one role per bronze column: primary_key, pii, timestamp, measure or category."""
-    rows = [(t, c, label) for t, df in read_tables(spark, data_dir).items() for c, label in inference.classify_roles(df)]
+    tables = read_tables(spark, data_dir, spread_out=True)
+    found = run_concurrently([lambda df=df: inference.classify_roles(df) for df in tables.values()])
+    rows = [(t, c, label) for t, per in zip(tables, found) for c, label in per]
     out = spark.createDataFrame(rows, "table_name string, column_name string, label string")
     lake = lake or Lake(spark, fresh_folder(spark, "roles"))
     lake.write(out, "metadata", "column_roles")
@@ -81,7 +83,9 @@ def classify_column_roles(spark: SparkSession, data_dir: str, lake: Lake | None
 
 def suggest_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cleaning plan: one meaning-preserving transform or a reason to skip, per bronze column."""
-    rows = [(t, *r) for t, df in read_tables(spark, data_dir).items() for r in inference.suggest_cleaning(df)]
+    tables = read_tables(spark, data_dir, spread_out=True)
+    found = run_concurrently([lambda df=df: inference.suggest_cleaning(df) for df in tables.values()])
+    rows = [(t, *r) for t, per in zip(tables, found) for r in per]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, transform string, "
                                        "description string, reason_if_skipped string")
 

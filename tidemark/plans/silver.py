@@ -20,7 +20,7 @@ from tidemark.functions import text as tx
 from tidemark.functions.dates import DEFAULT_DATE_FORMATS, parse_date_any
 from tidemark.functions.types import type_name
 from tidemark.operators import cleaning, inference
-from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, read_tables
+from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, read_tables, run_concurrently
 from tidemark.sources.lake import Lake
 
 
@@ -215,7 +215,7 @@ def clean_with_given_plan(spark: SparkSession, data_dir: str, lake: Lake | None
     """Apply the fixed shipments plan, write silver.shipments and the cleaning log."""
     lake = lake or Lake(spark, fresh_folder(spark, "silver-plan"))
     run_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    rows = clean_table(spark, lake, "shipments", read_table(spark, data_dir, "shipments"), SHIPMENTS_PLAN, run_at)
+    rows = clean_table(spark, lake, "shipments", read_table(spark, data_dir, "shipments", spread_out=True), SHIPMENTS_PLAN, run_at)
     lake.write(spark.createDataFrame(rows, LOG_SCHEMA), "metadata", "cleaning_log")
     return lake.read("metadata", "cleaning_log")
 
@@ -225,15 +225,15 @@ def clean_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None
     """Profile each bronze table, plan a cleaning per column, write silver tables and one log."""
     lake = lake or Lake(spark, fresh_folder(spark, "silver"))
     run_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    rows = []
-    for tname, df in read_tables(spark, data_dir, table_names).items():
+    def one(tname: str, df: DataFrame) -> list[tuple]:
         suggestions = inference.suggest_cleaning(df)
         plan = [{"column": c, "transform": t, "rule": t} for c, _, t, _, _ in suggestions if t]
         log = clean_table(spark, lake, tname, df, plan, run_at)
         reasons = {c: (d, r) for c, _, _, d, r in suggestions}
-        for row in log:
-            d, r = reasons.get(row[2], (None, None))
-            rows.append(row + (d, r))
+        return [row + reasons.get(row[2], (None, None)) for row in log]
+
+    tables = read_tables(spark, data_dir, table_names, spread_out=True)
+    rows = [r for part in run_concurrently([lambda t=t, df=df: one(t, df) for t, df in tables.items()]) for r in part]
     schema = LOG_SCHEMA + ", description string, reason_if_skipped string"
     lake.write(spark.createDataFrame(rows, schema), "metadata", "cleaning_log")
     return lake.read("metadata", "cleaning_log")

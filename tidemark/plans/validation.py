@@ -93,6 +93,7 @@ def failing_rows(tables: dict[str, DataFrame], outcomes: list[Outcome], sets: Va
     add their own branches.  Nothing is collected.
     """
     failing = [o for o in outcomes if o.status == "ok" and o.failure_type == "RowLevel"]
+    details = {o.spec.spec_id: o.detail for o in failing}
     by_table: dict[str, list[Spec]] = {}
     for o in failing:
         by_table.setdefault(o.spec.table_name, []).append(o.spec)
@@ -116,7 +117,7 @@ def failing_rows(tables: dict[str, DataFrame], outcomes: list[Outcome], sets: Va
             parts.append(df.select(row_id.alias("Failed_Row_ID"), F.explode(arr).alias("f"))
                          .select("f.spec_id", "f.Failed_Value", "Failed_Row_ID"))
         for s in others:
-            parts.append(_other_failing_rows(df, s, sets, row_id, time_zone))
+            parts.append(_other_failing_rows(df, s, sets, row_id, time_zone, details.get(s.spec_id)))
     if not parts:
         return None
     out = parts[0]
@@ -125,7 +126,7 @@ def failing_rows(tables: dict[str, DataFrame], outcomes: list[Outcome], sets: Va
     return out
 
 
-def _other_failing_rows(df: DataFrame, s: Spec, sets: ValueSets, row_id, time_zone) -> DataFrame:
+def _other_failing_rows(df: DataFrame, s: Spec, sets: ValueSets, row_id, time_zone, detail=None) -> DataFrame:
     dtype = df.schema[s.column_name].dataType
     c = F.col(f"`{s.column_name}`")
     text = value_text(c, dtype, time_zone)
@@ -147,7 +148,8 @@ def _other_failing_rows(df: DataFrame, s: Spec, sets: ValueSets, row_id, time_zo
         from tidemark.operators import ordering
         first = df.columns[0]
         br = ordering.order_break_rows(df, s.column_name, list(s.arg("order_by") or []),
-                                       list(s.arg("partition_by") or []), s.rule.endswith("increasing"), first)
+                                       list(s.arg("partition_by") or []), s.rule.endswith("increasing"), first,
+                                       breaks=detail)
         return br.select(sid, value_text(F.col("v"), dtype, time_zone).alias("Failed_Value"),
                          value_text(F.col("_id"), df.schema[first].dataType, time_zone).alias("Failed_Row_ID"))
     raise ValueError(f"no row listing for rule {s.rule}")

@@ -11,13 +11,46 @@ from pyspark.sql import DataFrame, SparkSession
 BRONZE_TABLES = ("shipments", "tracking_scans", "accounts", "depots")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Open one Parquet table ``<data_dir>/<name>.parquet``.
 
+    With ``spread_out``, a table stored as a few row groups is spread over the
+    cluster's cores for heavy per-row work (see ``spread``).
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer input tasks.
+
+    Checks do heavy per-row work (regular expressions, parsing, text
+    conversion).  A large table already scans in many tasks and is returned
+    unchanged; a small one stored as a single row group would otherwise run
+    on one core.  Filters and column pruning still reach the scan below the
+    exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
 
-def read_tables(spark: SparkSession, data_dir: str, names=BRONZE_TABLES) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}
+
+def read_tables(spark: SparkSession, data_dir: str, names=BRONZE_TABLES, spread_out: bool = False) -> dict[str, DataFrame]:
+    return {n: read_table(spark, data_dir, n, spread_out) for n in names}
+
+
+def run_concurrently(jobs, workers: int = 4) -> list:
+    """Run independent driver-side job functions at once and return their results in order.
+
+    Each function submits its own Spark jobs; Spark interleaves their tasks,
+    so small per-table jobs fill the cores instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda job: job(), jobs))
 
 
 def shared_root(spark: SparkSession) -> str:
