@@ -173,3 +173,45 @@ def test_column_stats_on_odd_values(spark):
     assert (got["s"]["distinct"], got["s"]["min"], got["s"]["max"]) == (3, " b", "b")
     approx = {r["column_name"]: r for r in profile.column_stats({"t": df}, exact=False).collect()}
     assert {k: approx[k]["distinct_approx" if "distinct_approx" in approx[k] else "distinct"] for k in approx} == {"k": 2, "x": 2, "s": 3}
+
+
+def test_fix_numeric_rounds_half_away_on_shortest_text(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tidemark.operators import cleaning
+    vals = [2.25, -0.05, 1.05, 0.15, 2.675, -7.45, 1e7 + 0.05, 0.0, None, float("nan")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, w double")
+    got = {r["id"]: r["w"] for r in cleaning.fix_numeric(df, "w", 1, "abs").collect()}
+    for i, v in enumerate(vals):
+        if v is None:
+            assert got[i] is None
+        elif math.isnan(v):
+            assert math.isnan(got[i])
+        else:
+            want = float(Decimal(repr(abs(v))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+            assert got[i] == want, (v, got[i], want)
+    again = {r["id"]: r["w"] for r in cleaning.fix_numeric(cleaning.fix_numeric(df, "w"), "w").collect()}
+    assert all((again[i] == got[i]) or (again[i] != again[i]) or again[i] is None for i in got)
+
+
+def test_clean_category_merges_variants(spark):
+    from tidemark.operators import cleaning
+    vals = ["EXPRESS", "express ", " Express", "EXPRESS", "Std", "STD", "std", "Std", None, "ECO  NOMY", "eco nomy"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id int, s string")
+    got = {r["id"]: r["s"] for r in cleaning.clean_category(df, "s").collect()}
+    assert [got[i] for i in range(len(vals))] == ["EXPRESS"] * 4 + ["Std"] * 4 + [None, "ECO  NOMY", "ECO  NOMY"]
+
+
+def test_user_rule_log_counts_every_bad_row_and_column(spark):
+    from tidemark.plans import gold
+    df = spark.createDataFrame([(1, "EXPRESS", 40.0), (1, "EXPRESS", 40.0), (2, "STANDARD", 50.0), (3, None, None)],
+                               "id long, lvl string, w double")
+    rules = [{"rule_id": 1, "rule_name": "heavy", "description": "d",
+              "spec": '{"and": [{"col": "lvl", "op": "=", "value": "EXPRESS"}, {"col": "w", "op": ">", "value": 31.5}]}'},
+             {"rule_id": 2, "rule_name": "none", "description": "d", "spec": '{"col": "zzz", "op": "is_null"}'},
+             {"rule_id": 3, "rule_name": "neg", "description": "d", "spec": '{"col": "w", "op": "<", "value": 0}'}]
+    log = gold.user_rule_log(spark, {"t": df}, rules, "run-1", "ts").collect()
+    failed = sorted((r["Column"], r["Failed_Row_ID"], r["Failed_Value"]) for r in log if r["Status"] == "Failed")
+    assert failed == [("lvl", "1", "EXPRESS"), ("lvl", "1", "EXPRESS"), ("w", "1", "40.0"), ("w", "1", "40.0")]
+    passed = [(r["Column"], r["Rule_Display_Name"]) for r in log if r["Status"] == "Passed"]
+    assert passed == [("w", "neg")]

@@ -92,9 +92,9 @@ def clean_text(c: Column, case: str = "none", strip_pattern: str | None = None)
     return out
 
 
-# An e-mail address: exactly one '@', something before it, and a domain with
-# a dot that has characters on both sides, no spaces anywhere.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
+# An e-mail address: exactly one '@', something before it, and a domain that
+# holds a dot with characters on both sides; no spaces anywhere.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
 def clean_email(c: Column) -> Column:
