@@ -324,8 +324,11 @@ def _fusable(s: Spec, df: DataFrame, sets: ValueSets) -> bool:
                       "expect_column_proportion_of_unique_values_to_be_between")
 
 
-def _evaluate_fused(df: DataFrame, specs: list[Spec], sets: ValueSets) -> list[Outcome]:
-    """All simple row predicates and plain aggregates of one table in ONE aggregate."""
+def fused_aggregate(df: DataFrame, specs: list[Spec], sets: ValueSets) -> tuple[DataFrame, list]:
+    """The ONE aggregate evaluating all simple row predicates and plain aggregates of a table.
+
+    Returns the (lazy) one-row DataFrame and the (spec, kind) of each column a<i>.
+    """
     fused = []
     for s in specs:
         dtype = df.schema[s.column_name].dataType
@@ -347,14 +350,21 @@ def _evaluate_fused(df: DataFrame, specs: list[Spec], sets: ValueSets) -> list[O
             fused.append((s, "obs", F.stddev_samp(v.cast("double"))))
         elif r == "expect_column_proportion_of_unique_values_to_be_between":
             fused.append((s, "obs", F.try_divide(F.count_distinct(v).cast("double"), F.count(F.lit(1)).cast("double"))))
+    agg = df.agg(*[a.alias(f"a{i}") for i, (_, _, a) in enumerate(fused)])
+    return agg, [(s, key) for s, key, _ in fused]
+
+
+def _evaluate_fused(df: DataFrame, specs: list[Spec], sets: ValueSets) -> list[Outcome]:
+    """All simple row predicates and plain aggregates of one table in ONE aggregate."""
+    agg, keys = fused_aggregate(df, specs, sets)
     try:
-        row = df.agg(*[a.alias(f"a{i}") for i, (_, _, a) in enumerate(fused)]).first()
+        row = agg.first()
     except Exception as exc:  # a failing fused aggregate: retry each check alone
-        if len(fused) == 1:
-            return [Outcome(fused[0][0], "error", failure_type="Error", message=str(exc).splitlines()[0][:500])]
-        return [o for s, _, _ in fused for o in _evaluate_fused(df, [s], sets)]
+        if len(keys) == 1:
+            return [Outcome(keys[0][0], "error", failure_type="Error", message=str(exc).splitlines()[0][:500])]
+        return [o for s, _ in keys for o in _evaluate_fused(df, [s], sets)]
     out = []
-    for i, (s, key, _) in enumerate(fused):
+    for i, (s, key) in enumerate(keys):
         val = row[f"a{i}"]
         if key == "failed":
             n = int(val)
