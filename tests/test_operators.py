@@ -6,7 +6,6 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions import text as tx
 from tidemark.functions.dates import parse_date_any, parse_date_strict

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.operators import inference, profile, references, replies
 from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, read_tables, run_concurrently, session_time_zone

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.text import double_text, value_text
+from tidemark.functions.text import value_text
 from tidemark.operators import catalog, rules
 from tidemark.operators.rules import Outcome, Spec, ValueSets
-from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, read_tables, session_time_zone
+from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, session_time_zone
 from tidemark.sources.lake import Lake
 
 RESULT_COLUMNS = ["Table", "Column", "Rule", "Rule_Display_Name", "Rule_Description", "Metric", "Status",
