@@ -49,3 +49,15 @@ def test_clean_category_is_idempotent(spark, odd_dir):
     once = cleaning.clean_category(s, "service_level")
     twice = cleaning.clean_category(once, "service_level")
     assert bag(once.collect()) == bag(twice.collect())
+
+
+def test_sample_values_give_min_three_distinct(spark, odd_dir):
+    stats = {(r["table_name"], r["column_name"]): r["distinct"] for r in profiling.column_stats(spark, odd_dir).collect()}
+    samples = profiling.sample_values(spark, odd_dir).collect()
+    per = {}
+    for r in samples:
+        per.setdefault((r["table_name"], r["column_name"]), []).append(r["value"])
+    for key, d in stats.items():
+        values = per.get(key, [])
+        assert len(values) == min(3, d), key
+        assert len(set(values)) == len(values)

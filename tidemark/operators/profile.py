@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,33 +165,49 @@ def _approx_stats(df: DataFrame, time_zone, rsd, exact_below) -> DataFrame:
             .withColumn("distinct", F.coalesce(F.col("x"), F.col("distinct")).cast("long")).drop("x"))
 
 
+def _cell_literal(m) -> Column:
+    return F.struct(F.lit(m["d"]).cast("double").alias("d"), F.lit(m["l"]).cast("long").alias("l"),
+                    F.lit(m["s"]).cast("string").alias("s"))
+
+
 def sample_values(tables: dict[str, DataFrame], n: int = 3, time_zone: str = "UTC") -> DataFrame:
-    """Up to ``n`` distinct non-NULL values per column, as text; the n smallest texts.
+    """Up to ``n`` distinct non-NULL values per column, as text: its n smallest values.
 
-    Values are unpivoted to (column, text), de-duplicated with partial
-    aggregation, and the top-n is taken per column and hash bucket first, then
-    per column, so a column with many distinct values never sits in one task.
+    Found by n rounds of one fused aggregate per table: round k takes each
+    column's minimum above the (k-1)-th value.  Each round is a single scan
+    whose only shuffle is one aggregation buffer per task, so no column's
+    distinct values are ever gathered; the choice is repeatable.
     """
     out = None
     for tname, df in tables.items():
-        items = []
-        for f in df.schema.fields:
-            v = profile_value(F.col(f"`{f.name}`"), f.dataType)
-            items.append(F.struct(F.lit(f.name).alias("column_name"), value_text(v, f.dataType, time_zone).alias("value")))
-        if not items:
+        fields = df.schema.fields
+        if not fields:
             continue
-        long = (df.select(F.inline(F.array(*items))).filter(F.col("value").isNotNull())
-                .groupBy("column_name", "value").count().drop("count")
-                .withColumn("table_name", F.lit(tname)))
-        out = long if out is None else out.unionByName(long)
-    if out is None:
-        return None
-    out = out.withColumn("_b", F.abs(F.xxhash64("value")) % 64)
-    w1 = Window.partitionBy("table_name", "column_name", "_b").orderBy("value")
-    local = out.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= n).drop("_r", "_b")
-    w2 = Window.partitionBy("table_name", "column_name").orderBy("value")
-    return (local.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= n)
-            .select("table_name", "column_name", "value"))
+        cells = [_cell(profile_value(F.col(f"`{f.name}`"), f.dataType), f.dataType) for f in fields]
+        found: list[list] = [[] for _ in fields]
+        last = [None] * len(fields)
+        for _ in range(n):
+            aggs = []
+            for i, c in enumerate(cells):
+                present = c["d"].isNotNull() | c["l"].isNotNull() | c["s"].isNotNull()
+                above = present if last[i] is None else (present & (c > _cell_literal(last[i])))
+                aggs.append(F.min(F.when(above, c)).alias(f"m{i}"))
+            row = df.agg(*aggs).first()
+            for i in range(len(fields)):
+                m = row[f"m{i}"]
+                if m is not None:
+                    found[i].append(m)
+                    last[i] = m
+        rows = [(tname, f.name, i, k, v["d"], v["l"], v["s"]) for i, f in enumerate(fields) for k, v in enumerate(found[i])]
+        spark = df.sparkSession
+        got = spark.createDataFrame(rows, "table_name string, column_name string, i int, k int, d double, l long, s string")
+        text = F.lit(None).cast("string")
+        cell = F.struct("d", "l", "s")
+        for i, f in enumerate(fields):
+            text = F.when(F.col("i") == i, _cell_text(cell, f.dataType, time_zone)).otherwise(text)
+        got = got.select("table_name", "column_name", text.alias("value"))
+        out = got if out is None else out.unionByName(got)
+    return out
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:

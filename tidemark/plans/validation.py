@@ -177,24 +177,27 @@ def long_results(spark: SparkSession, tables: dict[str, DataFrame], outcomes: li
     return verdicts.unionByName(detail)
 
 
+ROUTES = ("passed", "failed", "errors")
+
+
 def route_results(lake: Lake, results: DataFrame, prefix: str = "dq_validation") -> DataFrame:
     """Write passed, failed (RowLevel) and errors (every other failure) tables.
 
-    The long result is computed once and written as one table; the three
-    routed tables are split from what was written.  All three are written
-    even when empty.  Returns the union of the routed tables.
+    The long result is computed and written once, partitioned by route, so
+    each routed table is one partition folder (``<prefix>/route=<name>``);
+    a route without rows still gets an empty table.  Returns the union of
+    the three routed tables.
     """
-    lake.write(results, "validation", f"{prefix}_results")
-    written = lake.read("validation", f"{prefix}_results")
-    passed = written.filter(F.col("Status") == "Passed")
-    failed = written.filter((F.col("Status") == "Failed") & (F.col("Failure_Type") == "RowLevel"))
-    errors = written.filter((F.col("Status") == "Failed") & (F.col("Failure_Type") != "RowLevel"))
-    lake.write(passed, "validation", f"{prefix}_passed")
-    lake.write(failed, "validation", f"{prefix}_failed")
-    lake.write(errors, "validation", f"{prefix}_errors")
-    return (lake.read("validation", f"{prefix}_passed")
-            .unionByName(lake.read("validation", f"{prefix}_failed"))
-            .unionByName(lake.read("validation", f"{prefix}_errors")))
+    route = (F.when(F.col("Status") == "Passed", F.lit("passed"))
+             .when(F.col("Failure_Type") == "RowLevel", F.lit("failed"))
+             .otherwise(F.lit("errors")))
+    path = lake.path("validation", prefix)
+    results.withColumn("route", route).write.mode("overwrite").partitionBy("route").format(lake.fmt).save(path)
+    empty = lake.spark.createDataFrame([], RESULT_SCHEMA)
+    for name in ROUTES:
+        if not lake.exists("validation", f"{prefix}/route={name}"):
+            lake.write(empty, "validation", f"{prefix}/route={name}")
+    return lake.spark.read.format(lake.fmt).schema(RESULT_SCHEMA).load([f"{path}/route={n}" for n in ROUTES])
 
 
 # ---------------------------------------------------------------------------
