@@ -68,6 +68,14 @@ class Lake:
         df.write.mode(mode).format(self.fmt).save(p)
         return p
 
+    def write_counted(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> int:
+        """Write a table and return its row count, observed during the write (no second scan)."""
+        from pyspark.sql import Observation
+        from pyspark.sql import functions as F
+        seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+        self.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, name, mode)
+        return int(seen.get.get("rows", 0))
+
     def read(self, layer: str, name: str, merge_schema: bool = False) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if merge_schema:

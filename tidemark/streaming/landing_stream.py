@@ -15,7 +15,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.lake import Lake
@@ -53,8 +54,11 @@ def load_batch(spark: SparkSession, lake: Lake, files: list[dict], batch_id: int
         try:
             df = read_file(spark, f["path"], name, f["size"])
             token = _file_token(f["path"], f["size"], f["mtime"])
-            lake.commit_run(df, "bronze", table, token)
-            records = lake.spark.read.format(lake.fmt).load(f"{lake.path('bronze', table)}/run_id={token}").count()
+            seen = Observation(f"file-{token[:12]}-{batch_id}")
+            if lake.commit_run(df.observe(seen, F.count(F.lit(1)).alias("rows")), "bronze", table, token):
+                records = int(seen.get.get("rows", 0))
+            else:  # a replayed batch: the file's rows are already in
+                records = lake.spark.read.format(lake.fmt).load(f"{lake.path('bronze', table)}/run_id={token}").count()
             audit.append((name, f"bronze.{table}", "Success", int(records), "", start, _now()))
         except Exception as exc:  # one bad file does not stop the batch
             audit.append((name, f"bronze.{table}", "Failed", 0, error_text(exc), start, _now()))
