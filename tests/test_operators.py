@@ -214,3 +214,17 @@ def test_user_rule_log_counts_every_bad_row_and_column(spark):
     assert failed == [("lvl", "1", "EXPRESS"), ("lvl", "1", "EXPRESS"), ("w", "1", "40.0"), ("w", "1", "40.0")]
     passed = [(r["Column"], r["Rule_Display_Name"]) for r in log if r["Status"] == "Passed"]
     assert passed == [("w", "neg")]
+
+
+def test_trusted_sql_predicate_finds_columns_by_analysis(spark):
+    from tidemark.functions.predicates import sql_predicate
+    df = spark.createDataFrame([(1, "x", None), (2, "status", 3.0)], "id long, status string, w double")
+    pred, cols = sql_predicate(df, "status = 'w' OR w IS NULL")
+    assert cols == ["status", "w"]
+    assert [r[0] for r in df.filter(pred).collect()] == [1]
+
+
+def test_table_preview_has_one_row_per_column(spark):
+    df = spark.createDataFrame([(1, "a", 2.5)], "id long, s string, x double")
+    got = {(r["column_name"], r["value"]) for r in profile.table_preview({"t": df}).collect()}
+    assert got == {("id", "1"), ("s", "a"), ("x", "2.5")}

@@ -219,6 +219,19 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_preview(tables: dict[str, DataFrame], time_zone: str = "UTC") -> DataFrame:
+    """One example row per table, as (table_name, column_name, value) text rows."""
+    out = None
+    for name, df in tables.items():
+        items = [F.struct(F.lit(f.name).alias("column_name"), value_text(F.col(f"`{f.name}`"), f.dataType, time_zone).alias("value"))
+                 for f in df.schema.fields]
+        if not items:
+            continue
+        one = df.limit(1).select(F.inline(F.array(*items))).withColumn("table_name", F.lit(name))
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
 def with_row_id(df: DataFrame, key: list[str] | None = None, time_zone: str = "UTC") -> DataFrame:
     """Add ``row_id``: the key columns' values as text (by default the first column).
 
