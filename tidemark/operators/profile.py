@@ -170,36 +170,63 @@ def _cell_literal(m) -> Column:
                     F.lit(m["s"]).cast("string").alias("s"))
 
 
+def _cell_field(dtype: T.DataType) -> str:
+    """Which field of a ``_cell`` struct holds a present value of this type."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return "d"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.TimestampType, T.DateType, T.BooleanType)):
+        return "l"
+    return "s"
+
+
+def _smallest_values(df: DataFrame, n: int) -> list[list]:
+    """The n smallest distinct present cells of every column, by n rounds of one fused aggregate.
+
+    Each column is compared on the one primitive field its type uses, so the
+    minima stay in generated code.
+    """
+    fields = df.schema.fields
+    keys = []
+    for f in fields:
+        cell = _cell(profile_value(F.col(f"`{f.name}`"), f.dataType), f.dataType)
+        keys.append((_cell_field(f.dataType), cell[_cell_field(f.dataType)]))
+    found: list[list] = [[] for _ in fields]
+    for _ in range(n):
+        aggs = []
+        for i, (_field, v) in enumerate(keys):
+            above = v.isNotNull() if not found[i] else (v > F.lit(found[i][-1]))
+            aggs.append(F.min(F.when(above, v)).alias(f"m{i}"))
+        row = df.agg(*aggs).first()
+        grew = False
+        for i in range(len(fields)):
+            m = row[f"m{i}"]
+            if m is not None:
+                found[i].append(m)
+                grew = True
+        if not grew:
+            break
+    return [[{"d": None, "l": None, "s": None, keys[i][0]: m} for m in found[i]] for i in range(len(fields))]
+
+
 def sample_values(tables: dict[str, DataFrame], n: int = 3, time_zone: str = "UTC") -> DataFrame:
     """Up to ``n`` distinct non-NULL values per column, as text: its n smallest values.
 
     Found by n rounds of one fused aggregate per table: round k takes each
     column's minimum above the (k-1)-th value.  Each round is a single scan
     whose only shuffle is one aggregation buffer per task, so no column's
-    distinct values are ever gathered; the choice is repeatable.
+    distinct values are ever gathered; the choice is repeatable.  Tables are
+    processed concurrently.
     """
+    from tidemark.session import run_concurrently
+    names = [t for t, df in tables.items() if df.schema.fields]
+    if not names:
+        return None
+    spark = tables[names[0]].sparkSession
+    results = run_concurrently([lambda df=tables[t]: _smallest_values(df, n) for t in names])
     out = None
-    for tname, df in tables.items():
-        fields = df.schema.fields
-        if not fields:
-            continue
-        cells = [_cell(profile_value(F.col(f"`{f.name}`"), f.dataType), f.dataType) for f in fields]
-        found: list[list] = [[] for _ in fields]
-        last = [None] * len(fields)
-        for _ in range(n):
-            aggs = []
-            for i, c in enumerate(cells):
-                present = c["d"].isNotNull() | c["l"].isNotNull() | c["s"].isNotNull()
-                above = present if last[i] is None else (present & (c > _cell_literal(last[i])))
-                aggs.append(F.min(F.when(above, c)).alias(f"m{i}"))
-            row = df.agg(*aggs).first()
-            for i in range(len(fields)):
-                m = row[f"m{i}"]
-                if m is not None:
-                    found[i].append(m)
-                    last[i] = m
+    for tname, found in zip(names, results):
+        fields = tables[tname].schema.fields
         rows = [(tname, f.name, i, k, v["d"], v["l"], v["s"]) for i, f in enumerate(fields) for k, v in enumerate(found[i])]
-        spark = df.sparkSession
         got = spark.createDataFrame(rows, "table_name string, column_name string, i int, k int, d double, l long, s string")
         text = F.lit(None).cast("string")
         cell = F.struct("d", "l", "s")
