@@ -76,3 +76,46 @@ def test_extract_json_replies(spark, data_dir):
     want = {r["reply_id"]: py_reply(r["task"], r["text"]) for r in rows}
     got = {r["reply_id"]: (r["outcome"], r["items"], r["bad_labels"]) for r in profiling.extract_json_replies(spark, data_dir).collect()}
     assert got == want
+
+
+def test_clean_category(spark, data_dir):
+    import collections
+    rows = pq.read_table(f"{data_dir}/shipments.parquet", columns=["shipment_id", "service_level"]).to_pylist()
+    groups = collections.defaultdict(collections.Counter)
+    for r in rows:
+        v = r["service_level"]
+        if v is not None:
+            groups[" ".join(v.split()).upper()][v] += 1
+    form = {g: min(c.items(), key=lambda kv: (-kv[1], kv[0]))[0] for g, c in groups.items()}
+    want = sorted(((r["shipment_id"], None if r["service_level"] is None else form[" ".join(r["service_level"].split()).upper()])
+                   for r in rows), key=repr)
+    got = sorted((tuple(r) for r in silver.clean_category_job(spark, data_dir).collect()), key=repr)
+    assert got == want
+
+
+def test_column_stats_counts(spark, data_dir):
+    import math
+    for table in ("shipments", "accounts", "depots"):
+        t = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+        got = {r["column_name"]: r for r in profiling.column_stats(spark, data_dir).collect() if r["table_name"] == table}
+        for col in got:
+            vals = [r[col] for r in t if r[col] is not None and not (isinstance(r[col], float) and math.isnan(r[col]))]
+            assert got[col]["count"] == len(vals), (table, col)
+            assert got[col]["nulls"] == len(t) - len(vals), (table, col)
+            assert got[col]["distinct"] == len({v + 0.0 if isinstance(v, float) else v for v in vals}), (table, col)
+
+
+def test_increasing_scan_times(spark, data_dir):
+    import collections
+    from tidemark.plans import validation
+    rows = pq.read_table(f"{data_dir}/tracking_scans.parquet", columns=["shipment_id", "scan_seq", "scan_ts"]).to_pylist()
+    parts = collections.defaultdict(list)
+    for r in rows:
+        if r["scan_ts"] is not None:
+            parts[r["shipment_id"]].append((r["scan_seq"] is not None, r["scan_seq"] or 0, r["scan_ts"]))
+    want = 0
+    for items in parts.values():
+        items.sort()
+        want += sum(1 for a, b in zip(items, items[1:]) if b[2] < a[2])
+    got = [r["failed_rows"] for r in validation.check_increasing(spark, data_dir).collect() if r["column_name"] == "scan_ts"]
+    assert got == [want]
