@@ -228,3 +228,15 @@ def test_table_preview_has_one_row_per_column(spark):
     df = spark.createDataFrame([(1, "a", 2.5)], "id long, s string, x double")
     got = {(r["column_name"], r["value"]) for r in profile.table_preview({"t": df}).collect()}
     assert got == {("id", "1"), ("s", "a"), ("x", "2.5")}
+
+
+def test_anomalies_name_the_biggest_problem(spark):
+    from tidemark.operators import inference
+    rows = [(i, f"LX{i:010d}DE" if i % 150 else "bad-id", float(i % 7) if i % 4 else None, " x" if i == 3 else "y")
+            for i in range(1, 401)]
+    df = spark.createDataFrame(rows, "ship_id long, tracking string, w double, s string")
+    got = {c: (reason, sev, conf) for c, reason, sev, conf in inference.detect_anomalies(df)}
+    assert got["ship_id"] == ("No anomaly detected", "Low", 0.0)
+    assert "NULL" in got["w"][0] and got["w"][1] == "High"
+    assert "format" in got["tracking"][0] and got["tracking"][1] == "Low"
+    assert 0.0 < got["s"][2] < 1.0
