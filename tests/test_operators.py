@@ -240,3 +240,15 @@ def test_anomalies_name_the_biggest_problem(spark):
     assert "NULL" in got["w"][0] and got["w"][1] == "High"
     assert "format" in got["tracking"][0] and got["tracking"][1] == "Low"
     assert 0.0 < got["s"][2] < 1.0
+
+
+def test_a_bad_spec_does_not_stop_the_others(spark):
+    from tidemark.operators import rules
+    df = spark.createDataFrame([(1, "a1"), (2, "b2")], "id long, s string")
+    specs = [rules.Spec(1, "t", "s", "expect_column_values_to_match_regex", {"pattern": "([unclosed"}),
+             rules.Spec(2, "t", "s", "expect_column_values_to_match_regex", {"pattern": "^[a-z][0-9]$"}),
+             rules.Spec(3, "t", "s", "expect_column_value_lengths_to_be_between", {"lo": "x", "hi": 1})]
+    out = {o.spec.spec_id: o for o in rules.evaluate({"t": df}, specs, rules.ValueSets(None))}
+    assert out[1].status == "error" and out[1].failure_type == "Error"
+    assert out[2].passed and out[2].failed_rows == 0
+    assert out[3].failed_rows == 2

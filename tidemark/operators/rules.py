@@ -317,7 +317,10 @@ def _fusable(s: Spec, df: DataFrame, sets: ValueSets) -> bool:
     if s.rule in ROW_RULES or s.rule == "expect_column_values_to_be_in_type_list":
         if s.rule == "expect_column_value_z_scores_to_be_less_than":
             return False
-        return row_failure(s, df, sets) is not None
+        try:
+            return row_failure(s, df, sets) is not None
+        except Exception:  # malformed arguments: evaluated alone, reported as an Error row
+            return False
     return s.rule in ("expect_column_min_to_be_between", "expect_column_max_to_be_between",
                       "expect_column_mean_to_be_between", "expect_column_sum_to_be_between",
                       "expect_column_stdev_to_be_between",
@@ -387,6 +390,12 @@ def _evaluate_alone(df: DataFrame, s: Spec, sets: ValueSets, expected, distribut
     dtype = df.schema[s.column_name].dataType
     c = _col(s.column_name)
     r = s.rule
+    if r in ("expect_column_value_lengths_to_be_between", "expect_column_values_to_match_regex",
+             "expect_column_values_to_not_match_regex", "expect_column_values_to_be_dateutil_parseable",
+             "expect_column_values_to_be_between", "expect_column_values_to_not_be_null",
+             "expect_column_values_to_be_in_type_list"):
+        n = int(df.agg(F.count_if(row_failure(s, df, sets))).first()[0])
+        return [Outcome(s, "ok", passed=n == 0, failed_rows=n, failure_type=None if n == 0 else "RowLevel")]
     if r == "expect_column_values_to_be_unique":
         v = nan_to_null(c, dtype)
         counts = df.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").count()
