@@ -270,29 +270,37 @@ def with_row_id(df: DataFrame, key: list[str] | None = None, time_zone: str = "U
     return df.withColumn("row_id", parts[0] if len(parts) == 1 else F.concat_ws("|", *parts))
 
 
+def _unit(seed: int, *cols: Column) -> Column:
+    """A repeatable uniform number in [0, 1) from a hash of the columns."""
+    return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(2 ** 53)).cast("double") / F.lit(float(2 ** 53))
+
+
 def dynamic_sample(df: DataFrame, fraction: float = 0.01, cap: int = 10_000, seed: int = 42) -> DataFrame:
     """A repeatable sample without replacement at ``min(fraction, cap / n)``, at most ``cap`` rows.
 
     Rows carry no key, so a row is identified by its content.  Every distinct
     content gets a 128-bit hash; the copies of a content are counted with a
-    shuffle of hashes only (partial aggregation absorbs hot copies); the
-    number of copies drawn from a content with c copies is a Binomial(c, f)
-    draw seeded by (seed, hash).  The chosen hashes -- at most ``cap`` after
-    capping -- are broadcast to pick one representative row each, which is
-    repeated as many times as it was drawn.  The result depends only on the
-    data and the seed, never on how the table is split.
+    shuffle of hashes only (partial aggregation absorbs hot copies).  A content
+    held once is drawn with a hash-derived uniform number, in generated code;
+    only contents with copies need a Binomial(copies, f) draw, made with NumPy
+    seeded by (seed, hash).  The chosen hashes -- at most ``cap`` after
+    capping -- are broadcast to pick one representative row each, repeated as
+    often as drawn.  The result depends only on the data and the seed, never
+    on how the table is split.
     """
-    spark = df.sparkSession
     cols = [F.col(f"`{c}`") for c in df.columns]
     h1 = F.xxhash64(F.lit(seed), *cols)
     h2 = F.xxhash64(F.lit(seed + 7919), *cols)
-    hashed = df.select(h1.alias("_h1"), h2.alias("_h2"))
-    counts = hashed.groupBy("_h1", "_h2").count()
+    counts = df.select(h1.alias("_h1"), h2.alias("_h2")).groupBy("_h1", "_h2").count()
     n = counts.agg(F.sum("count")).first()[0] or 0
     if n == 0:
         return df.limit(0)
     f = min(float(fraction), cap / float(n))
 
+    single = (counts.filter(F.col("count") == 1)
+              .select("_h1", "_h2", (_unit(seed + 1, "_h1", "_h2") < F.lit(f)).cast("long").alias("k"),
+                      _unit(seed + 2, "_h1", "_h2").alias("u")))
+
     def draw(batches):
         for pdf in batches:
             ks, us = [], []
@@ -302,7 +310,8 @@ def dynamic_sample(df: DataFrame, fraction: float = 0.01, cap: int = 10_000, see
                 us.append(float(rng.random()))
             yield pd.DataFrame({"_h1": pdf["_h1"], "_h2": pdf["_h2"], "k": ks, "u": us})
 
-    drawn = counts.mapInPandas(draw, "_h1 long, _h2 long, k long, u double").filter(F.col("k") > 0)
+    multi = counts.filter(F.col("count") > 1).mapInPandas(draw, "_h1 long, _h2 long, k long, u double")
+    drawn = single.unionByName(multi).filter(F.col("k") > 0)
     copies = drawn.select("_h1", "_h2", "u", F.explode(F.sequence(F.lit(1).cast("long"), F.col("k"))).alias("i"))
     # The cap is the feature: keep the cap draws with the smallest (u, i).
     kept = copies.orderBy("u", "_h1", "_h2", "i").limit(cap).groupBy("_h1", "_h2").agg(F.count("*").alias("k"))
