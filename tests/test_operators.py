@@ -252,3 +252,12 @@ def test_a_bad_spec_does_not_stop_the_others(spark):
     assert out[1].status == "error" and out[1].failure_type == "Error"
     assert out[2].passed and out[2].failed_rows == 0
     assert out[3].failed_rows == 2
+
+
+def test_trusted_sql_rules_in_the_gold_log(spark):
+    from tidemark.plans import gold
+    df = spark.createDataFrame([(1, "EXPRESS", 40.0), (2, "STANDARD", 50.0)], "id long, lvl string, w double")
+    rules = [{"rule_id": 7, "rule_name": "heavy", "description": "d", "spec": "lvl = 'EXPRESS' AND w > 31.5"}]
+    assert gold.user_rule_log(spark, {"t": df}, rules, "run", "ts").count() == 0
+    log = gold.user_rule_log(spark, {"t": df}, rules, "run", "ts", trust_sql=True).collect()
+    assert sorted((r["Column"], r["Failed_Row_ID"], r["Failed_Value"]) for r in log) == [("lvl", "1", "EXPRESS"), ("w", "1", "40.0")]
