@@ -17,9 +17,6 @@ from pyspark.sql import types as T
 
 from tidemark.functions.text import value_text
 
-STATS_SCHEMA = "table_name string, column_name string, count long, distinct long, nulls long, min string, max string"
-
-
 def _orderable(dtype: T.DataType) -> bool:
     return not isinstance(dtype, (T.MapType, T.BinaryType)) and not (
         isinstance(dtype, (T.ArrayType, T.StructType)) and "map" in dtype.simpleString())

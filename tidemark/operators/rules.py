@@ -48,19 +48,6 @@ ROW_RULES = (
     "expect_column_value_z_scores_to_be_less_than",
 )
 
-# Rules that give one verdict and an observed value.
-AGGREGATE_RULES = (
-    "expect_column_most_common_value_to_be_in_set",
-    "expect_column_proportion_of_unique_values_to_be_between",
-    "expect_column_min_to_be_between",
-    "expect_column_max_to_be_between",
-    "expect_column_mean_to_be_between",
-    "expect_column_sum_to_be_between",
-    "expect_column_quantile_values_to_be_between",
-    "expect_column_stdev_to_be_between",
-    "expect_column_kl_divergence_to_be_less_than",
-    "expect_column_bootstrapped_ks_test_p_value_to_be_greater_than",
-)
 
 # Approved sets up to this size are inlined as literal IN-lists (a hash set
 # in generated code); larger ones are joined.

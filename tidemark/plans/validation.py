@@ -164,13 +164,10 @@ def long_results(spark: SparkSession, tables: dict[str, DataFrame], outcomes: li
     if rows is None:
         return verdicts
     specs = {o.spec.spec_id: o.spec for o in outcomes}
-    meta = spark.createDataFrame(
-        [(sid, s.table_name, s.column_name, s.rule, catalog.display_name(s.rule), catalog.description(s.rule),
-          catalog.dimension(s.rule)) for sid, s in specs.items()],
-        "spec_id long, Table string, Column string, Rule string, Rule_Display_Name string, "
-        "Rule_Description string, Metric string")
-    # One row per spec: a size-proven broadcast.
-    detail = rows.join(F.broadcast(meta), "spec_id").select(
+    meta = spark.createDataFrame([(sid, s.table_name, s.column_name, s.rule) for sid, s in specs.items()],
+                                 "spec_id long, Table string, Column string, Rule string")
+    # One row per spec and one per catalogued rule: size-proven broadcasts.
+    detail = catalog.enrich_results(rows.join(F.broadcast(meta), "spec_id"), catalog.rule_catalog(spark)).select(
         "Table", "Column", "Rule", "Rule_Display_Name", "Rule_Description", "Metric",
         F.lit("Failed").alias("Status"), F.lit("RowLevel").alias("Failure_Type"), "Failed_Value",
         "Failed_Row_ID", F.lit(exec_id).alias("Execution_ID"), F.lit(run_ts).alias("Run_Timestamp"))
@@ -409,12 +406,14 @@ def default_column_specs(tables: dict[str, DataFrame], specs_df: DataFrame) -> l
     set_specs = rules.load_specs(specs_df, ["expect_column_values_to_be_in_set",
                                             "expect_column_distinct_values_to_be_in_set"])
     next_id = -1
+    schema_rules = [r for r in catalog.DEFAULT_COLUMN_RULES
+                    if r in ("expect_column_to_exist", "expect_column_values_to_be_in_type_list")]
     for tname, df in tables.items():
         for col in df.columns:
-            for rule in ("expect_column_to_exist", "expect_column_values_to_be_in_type_list"):
+            for rule in schema_rules:
                 out.append(Spec(next_id, tname, col, rule, {"mode": "schema", "types": list(catalog.DEFAULT_TYPE_LIST)}))
                 next_id -= 1
-    out += [s for s in set_specs if s.table_name in tables]
+    out += [s for s in set_specs if s.table_name in tables and s.rule in catalog.DEFAULT_COLUMN_RULES]
     return out
 
 
