@@ -131,35 +131,37 @@ def column_stats(tables: dict[str, DataFrame], exact: bool = True, time_zone: st
     return out
 
 
+CELL_TYPE = "struct<d:double,l:bigint,s:string>"
+
+
 def _approx_stats(df: DataFrame, time_zone, rsd, exact_below) -> DataFrame:
     """Counts, extremes and a HyperLogLog++ distinct estimate per column, from one scan.
 
     Cells are unpivoted and aggregated per column, so each aggregation buffer
     holds one column's sketch; partial aggregation leaves one small buffer
     per task and column before the shuffle.  Columns estimated under twice
-    ``exact_below`` are then recounted exactly.
+    ``exact_below`` are then recounted exactly.  Both results have one row
+    per column, so they are gathered and returned as a small DataFrame.
     """
     fields = df.schema.fields
     items = [F.struct(F.lit(i).alias("i"), _cell(profile_value(F.col(f"`{f.name}`"), f.dataType), f.dataType).alias("c"))
              for i, f in enumerate(fields)]
     present = _present()
-    per = (df.select(F.inline(F.array(*items))).groupBy("i").agg(
+    per = {r["i"]: r.asDict() for r in df.select(F.inline(F.array(*items))).groupBy("i").agg(
         F.count_if(present).cast("long").alias("count"),
         F.approx_count_distinct(F.when(present, F.col("c")), rsd).alias("distinct"),
         F.count_if(~present).cast("long").alias("nulls"),
         F.min(F.when(present, F.col("c"))).alias("lo"),
-        F.max(F.when(present, F.col("c"))).alias("hi")))
-    per = per.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else per
-    first = {r["i"]: r["distinct"] for r in per.select("i", "distinct").collect()}  # one row per column
-    small = [i for i, d in first.items() if d is not None and d <= 2 * exact_below]
-    if not small:
-        return per
-    sub = df.select(*[F.col(f"`{fields[i].name}`") for i in small])
-    exact = value_counts(sub).filter(_present()).groupBy("i").agg(F.count(F.lit(1)).alias("x"))
-    mapping = sub.sparkSession.createDataFrame(list(enumerate(small)), "j int, i int")
-    exact = exact.withColumnRenamed("i", "j").join(F.broadcast(mapping), "j").drop("j")
-    return (per.join(exact, "i", "left")
-            .withColumn("distinct", F.coalesce(F.col("x"), F.col("distinct")).cast("long")).drop("x"))
+        F.max(F.when(present, F.col("c"))).alias("hi")).collect()}  # one row per column
+    small = [i for i, r in per.items() if r["distinct"] is not None and r["distinct"] <= 2 * exact_below]
+    if small:
+        sub = df.select(*[F.col(f"`{fields[i].name}`") for i in small])
+        exact = value_counts(sub).filter(_present()).groupBy("i").agg(F.count(F.lit(1)).alias("x")).collect()
+        for r in exact:  # one row per small column
+            per[small[r["i"]]]["distinct"] = int(r["x"])
+    rows = [(i, r["count"], r["distinct"], r["nulls"], r["lo"], r["hi"]) for i, r in sorted(per.items())]
+    return df.sparkSession.createDataFrame(
+        rows, f"i int, count long, distinct long, nulls long, lo {CELL_TYPE}, hi {CELL_TYPE}")
 
 
 def _cell_literal(m) -> Column:
