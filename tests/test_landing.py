@@ -58,3 +58,26 @@ def test_resume_skips_committed_files(spark):
     again = {r["file_name"]: r for r in ingest_folder(spark, folder, lake, resume=True).collect()}
     assert again["deliveries.csv"]["status"] == "Success" and again["deliveries.csv"]["records"] == 2
     assert {r["table_name"]: r["rows"] for r in bronze_counts(spark, lake).collect()}["bronze.returns"] == 2
+
+
+def test_landing_stream_loads_each_file_once_across_restarts(spark):
+    from tidemark.streaming import landing_stream
+    folder = tempfile.mkdtemp(prefix="landing-stream-test-")
+    lake = Lake(spark, tempfile.mkdtemp(prefix="lake-test-"))
+    checkpoint = tempfile.mkdtemp(prefix="checkpoint-test-")
+
+    def arrive(name, body):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(body)
+
+    def run():
+        landing_stream.start_landing_stream(spark, folder, lake, checkpoint, files_per_trigger=1).awaitTermination()
+        return {r["table_name"]: r["rows"] for r in landing_stream.streamed_bronze_counts(spark, lake).collect()}
+
+    arrive("a.csv", "id\n1\n2\n")
+    arrive("b.json", '{"id": 1}\n')
+    assert run() == {"bronze.a": 2, "bronze.b": 1}
+    assert run() == {"bronze.a": 2, "bronze.b": 1}  # a restart with nothing new adds nothing
+    arrive("c.csv", "id\n5\n")
+    arrive("a.json", '[{"id": 9}]')  # a later file claiming an existing table adds nothing
+    assert run() == {"bronze.a": 2, "bronze.b": 1, "bronze.c": 1}
