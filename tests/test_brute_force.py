@@ -119,3 +119,61 @@ def test_increasing_scan_times(spark, data_dir):
         want += sum(1 for a, b in zip(items, items[1:]) if b[2] < a[2])
     got = [r["failed_rows"] for r in validation.check_increasing(spark, data_dir).collect() if r["column_name"] == "scan_ts"]
     assert got == [want]
+
+
+def py_rule(node, row):
+    """Three-valued evaluation of a structured rule on one row: True, False or None."""
+    import math
+    if "and" in node:
+        vals = [py_rule(n, row) for n in node["and"]]
+        return False if False in vals else (None if None in vals else True)
+    if "or" in node:
+        vals = [py_rule(n, row) for n in node["or"]]
+        return True if True in vals else (None if None in vals else False)
+    if "not" in node:
+        v = py_rule(node["not"], row)
+        return None if v is None else not v
+    v = row[node["col"]]
+    if isinstance(v, float) and math.isnan(v):
+        v = None
+    op = node["op"]
+    if op == "is_null":
+        return v is None
+    if op == "is_not_null":
+        return v is not None
+    if op == "is_null_or_empty":
+        return v is None or v == ""
+    if v is None:
+        return None
+    c = node["value"]
+    if op == "=":
+        return v == c
+    if op == "<":
+        return v < c
+    if op == ">":
+        return v > c
+    if op == "in":
+        return v in [x for x in c if x is not None]
+    raise ValueError(op)
+
+
+def test_user_rule_log_matches_python(spark, data_dir):
+    from tidemark.plans import gold
+    from tidemark.session import read_table
+    tables = {t: read_table(spark, data_dir, t) for t in ("shipments", "tracking_scans", "accounts", "depots")}
+    rules = gold.load_user_rules(read_table(spark, data_dir, "user_rules"))
+    got = sorted(((r["Table"], r["Rule_Display_Name"], r["Column"], r["Failed_Row_ID"]) for r in
+                  gold.user_rule_log(spark, tables, rules, "run", "ts").filter("Status = 'Failed'").collect()), key=repr)
+    want = []
+    for t in tables:
+        data = pq.read_table(f"{data_dir}/{t}.parquet").to_pylist()
+        first = pq.read_schema(f"{data_dir}/{t}.parquet").names[0]
+        for r in rules:
+            tree = json.loads(r["spec"])
+            cols = sorted(gold.rule_columns(r["spec"]))
+            if not cols or not all(c in data[0] for c in cols):
+                continue
+            for row in data:
+                if py_rule(tree, row) is True:
+                    want += [(t, r["rule_name"], c, None if row[first] is None else str(row[first])) for c in cols]
+    assert got == sorted(want, key=repr)
