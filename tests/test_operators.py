@@ -261,3 +261,19 @@ def test_trusted_sql_rules_in_the_gold_log(spark):
     assert gold.user_rule_log(spark, {"t": df}, rules, "run", "ts").count() == 0
     log = gold.user_rule_log(spark, {"t": df}, rules, "run", "ts", trust_sql=True).collect()
     assert sorted((r["Column"], r["Failed_Row_ID"], r["Failed_Value"]) for r in log) == [("lvl", "1", "EXPRESS"), ("w", "1", "40.0")]
+
+
+def test_bootstrap_ks_accepts_matching_and_rejects_shifted_data(spark):
+    bins = [(0.0, 1.0, 0.2), (1.0, 2.0, 0.5), (2.0, 5.0, 0.3)]
+    expected = spark.createDataFrame([(None, lo, hi, w) for lo, hi, w in bins],
+                                     "category string, lo double, hi double, weight double")
+    rng = np.random.default_rng(5)
+    which = rng.choice(3, size=3000, p=[b[2] for b in bins])
+    matching = [float(rng.uniform(bins[k][0], bins[k][1])) for k in which]
+    shifted = [x + 0.8 for x in matching]
+    good = distributions.bootstrap_ks(one_col(spark, matching, "double"), "x", expected, replicates=200, seed=1)
+    bad = distributions.bootstrap_ks(one_col(spark, shifted, "double"), "x", expected, replicates=200, seed=1)
+    again = distributions.bootstrap_ks(one_col(spark, matching, "double"), "x", expected, replicates=200, seed=1)
+    assert good["p_value"] > 0.05 and bad["p_value"] < 0.01
+    assert good == again
+    assert 0 < bad["p_value"] <= 1
