@@ -277,3 +277,15 @@ def test_bootstrap_ks_accepts_matching_and_rejects_shifted_data(spark):
     assert good["p_value"] > 0.05 and bad["p_value"] < 0.01
     assert good == again
     assert 0 < bad["p_value"] <= 1
+
+
+def test_type_inference_on_typed_text(spark):
+    from tidemark.operators import inference
+    rows = [("true", "1", "3000000000", "1.5", "2024-02-28", "2024-02-28 10:00:00", "1", 2.0, None),
+            ("FALSE", "-2", "7", "2e3", "2024-03-01", "2024-03-01T00:00:01.5", "x", 3.0, None),
+            (None, None, None, None, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "b string, i string, l string, d string, day string, ts string, mixed string, "
+                                     "whole double, empty string")
+    got = inference.infer_types(df)
+    assert got == {"b": "boolean", "i": "int", "l": "bigint", "d": "double", "day": "date", "ts": "timestamp",
+                   "mixed": "string", "whole": "int", "empty": None}
