@@ -289,3 +289,16 @@ def test_type_inference_on_typed_text(spark):
     got = inference.infer_types(df)
     assert got == {"b": "boolean", "i": "int", "l": "bigint", "d": "double", "day": "date", "ts": "timestamp",
                    "mixed": "string", "whole": "int", "empty": None}
+
+
+def test_roles_on_a_small_table(spark):
+    from tidemark.operators import inference
+    import datetime as dt
+    # Made-up customers for the test.
+    rows = [(i, float(i) * 1.5, dt.datetime(2025, 1, 1 + i % 28), f"user{i}@example.com", "active" if i % 2 else "closed",
+             3100 + i % 3) for i in range(1, 41)]
+    df = spark.createDataFrame(rows, "id long, amount_eur double, created_at timestamp, contact string, status string, "
+                                     "account_id long")
+    got = dict(inference.classify_roles(df))
+    assert got == {"id": "primary_key", "amount_eur": "measure", "created_at": "timestamp", "contact": "pii",
+                   "status": "category", "account_id": "category"}
