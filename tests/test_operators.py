@@ -302,3 +302,15 @@ def test_roles_on_a_small_table(spark):
     got = dict(inference.classify_roles(df))
     assert got == {"id": "primary_key", "amount_eur": "measure", "created_at": "timestamp", "contact": "pii",
                    "status": "category", "account_id": "category"}
+
+
+def test_cleaning_suggestions_keep_meaning(spark):
+    from tidemark.operators import inference
+    # Made-up rows for the test.
+    rows = [(i, f" User{i}@Example.com " if i % 3 else f"user{i}@example.com", ["Y", "no", "TRUE", "0"][i % 4],
+             ["2025-01-05", "2025/01/06", "07.01.2025"][i % 3], ["EXPRESS", "express ", "Std"][i % 3],
+             f"  name  {i} ", float(i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, mail string, flag string, day string, level string, name string, w double")
+    got = {c: t for c, _, t, _, _ in inference.suggest_cleaning(df)}
+    assert got == {"id": None, "mail": "clean_contact", "flag": "clean_boolean", "day": "parse_dates",
+                   "level": "clean_category", "name": "clean_text", "w": None}
