@@ -177,3 +177,21 @@ def test_user_rule_log_matches_python(spark, data_dir):
                 if py_rule(tree, row) is True:
                     want += [(t, r["rule_name"], c, None if row[first] is None else str(row[first])) for c in cols]
     assert got == sorted(want, key=repr)
+
+
+def test_approximate_answers_stay_within_their_error(spark, data_dir):
+    import bisect
+    import math
+    from tidemark.plans import validation
+    weights = sorted(r["weight_kg"] for r in pq.read_table(f"{data_dir}/shipments.parquet", columns=["weight_kg"]).to_pylist()
+                     if r["weight_kg"] is not None and not math.isnan(r["weight_kg"]))
+    n = len(weights)
+    for r in validation.check_quantiles_approx(spark, data_dir).collect():
+        lo, hi = bisect.bisect_left(weights, r["observed"]), bisect.bisect_right(weights, r["observed"]) - 1
+        assert lo <= hi, "observed is one of the values"
+        target = r["p"] * (n - 1)
+        assert min(abs(k - target) for k in (lo, hi, min(max(round(target), lo), hi))) <= 0.01 * n
+    exact = {r["spec_id"]: r["observed"] for r in validation.check_unique_share(spark, data_dir).collect()}
+    for r in validation.check_unique_share_approx(spark, data_dir).collect():
+        if exact[r["spec_id"]] is not None:
+            assert abs(r["observed"] - exact[r["spec_id"]]) <= 0.05 * exact[r["spec_id"]]
