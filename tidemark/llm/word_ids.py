@@ -50,7 +50,7 @@ class WordEncoder:
         if found is None:
             word = raw.decode()
             stem = word.rstrip(MARKS)
-            if stem != word and stem[-1:].isalpha():  # a letter run ends there, so the marks stand alone
+            if stem != word and stem[-1:].isalpha() and "|>" not in word:  # a letter run ends there, so the marks stand alone
                 cut = len(word) - len(stem)
                 found = self._look_up(raw[:-cut]) + self._look_up(raw[-cut:])
             else:
