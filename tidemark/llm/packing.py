@@ -119,7 +119,8 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, end
                      pa.array(out["length"], pa.int64()), pa.array(out["ids"], pa.binary()),
                      *(pa.array(out[n], pa.int64()) for n in names[4:])], names=names)
 
-    return (tokens.select("doc_id", "ids").join(places, "doc_id")
+    # Both sides grow with the corpus, so neither may be broadcast, however small an estimate makes it look.
+    return (tokens.select("doc_id", "ids").join(places.hint("merge"), "doc_id")
             .mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, "
                              "sequence_id bigint, offset bigint"))
 
