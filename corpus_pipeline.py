@@ -20,14 +20,19 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.filter(quality.scorer(model)("text") >= 0.7)
 
 
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Documents whose id is in ``kept``, which grows with the corpus and so is never broadcast."""
+    return docs.join(kept.select("doc_id").hint("merge"), "doc_id", "left_semi")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of equal texts."""
-    return docs.join(block_naming.exact_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return _only(docs, block_naming.exact_duplicates(docs).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
-    return docs.join(minhash.near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return _only(docs, minhash.near_duplicates(docs).filter("kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

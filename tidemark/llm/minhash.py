@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               & (estimate("bits_a", "bits_b") >= percent / 100 - MARGIN))
     led = shared.filter("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     led = stored(led.join(side("a"), "a").join(side("b"), "b").filter(likely).select("a", "b"), "led-pairs")
-    sets = stored(shingle_sets(rows.join(shared.select("id").distinct(), "id", "left_semi"), size), "sets")
+    sets = stored(shingle_sets(rows.join(shared.select("id").distinct().hint("merge"), "id", "left_semi"), size), "sets")
     links = stored(confirm(led, sets, percent), "links")
     groups = stored(connected_components(links), "groups")
     # Bands that still hold several components: compare across them.
