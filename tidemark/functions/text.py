@@ -25,14 +25,19 @@ def double_text(c: Column) -> Column:
 
     Spark renders 1e7 as ``1.0E7``; this gives ``10000000.0``.  Values of
     magnitude 1e-3 up to 1e7 already print plainly; larger ones go through a
-    decimal, whose text keeps the shortest digits; the rest keep Spark's form.
+    decimal, whose text keeps the shortest digits; smaller ones are written out.
     """
     plain = c.cast("string")
     dec = c.try_cast("decimal(38,18)").cast("string")
     dec = F.regexp_replace(dec, r"(\.\d*?)0+$", "$1")
     dec = F.regexp_replace(dec, r"\.$", ".0")
     big = (F.abs(c) >= F.lit(1e7)) & (F.abs(c) < F.lit(1e20))
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(big & dec.isNotNull(), dec).otherwise(plain)
+    # Below 0.001 the digits of "d.dddE-n" move behind n - 1 zeros.
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(plain, r"^-?([0-9.]+)E-", 1), r"\.0$", ""), r"\.", "")
+    zeros = F.repeat(F.lit("0"), F.regexp_extract(plain, r"E-([0-9]+)$", 1).try_cast("int") - 1)
+    small = F.concat(F.when(c < 0, F.lit("-0.")).otherwise(F.lit("0.")), zeros, digits)
+    return (F.when(c.isNull(), F.lit(None).cast("string")).when(big & dec.isNotNull(), dec)
+            .when(plain.contains("E-"), small).otherwise(plain))
 
 
 def utc_text(c: Column, time_zone: str) -> Column:
@@ -109,7 +114,7 @@ def clean_phone(c: Column) -> Column:
     plus = t.startswith("+")
     digits = F.regexp_replace(t, r"[^0-9]", "")
     intl = plus | digits.startswith("00")
-    body = F.when(~plus & digits.startswith("00"), F.substring(digits, 3, 1 << 20)).otherwise(digits)
+    body = F.when(~plus & digits.startswith("00"), F.regexp_replace(digits, "^00", "")).otherwise(digits)
     out = F.when(intl, F.concat(F.lit("+"), body)).otherwise(body)
     return F.when(c.isNull(), F.lit(None).cast("string")).when(F.length(body) == 0, F.lit(None).cast("string")).otherwise(out)
 

@@ -51,9 +51,21 @@ def _cell(v: Column, dtype: T.DataType) -> Column:
         return F.struct(none_d.alias("d"), v.cast("long").alias("l"), none_s.alias("s"))
     if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
         return F.struct(none_d.alias("d"), none_l.alias("l"), F.to_json(v).alias("s"))
+    if isinstance(dtype, T.DecimalType):
+        return F.struct(none_d.alias("d"), none_l.alias("l"), _ordered_decimal(v, dtype).alias("s"))
     return F.struct(none_d.alias("d"), none_l.alias("l"), v.cast("string").alias("s"))
 
 
+def _ordered_decimal(v: Column, dtype: T.DecimalType) -> Column:
+    """Text that sorts as the decimal does and holds its own text after a colon.
+
+    Digits are padded to one width; those of negative numbers are replaced by their complements to nine.
+    """
+    padded = F.lpad(F.abs(v).cast("string"), dtype.precision + 2, "0")
+    return F.concat(F.when(v < 0, F.concat(F.lit("0"), F.translate(padded, "0123456789", "9876543210"))).otherwise(F.concat(F.lit("1"), padded)),
+                    F.lit(":"), v.cast("string"))
+
+
 def _cell_text(cell: Column, dtype: T.DataType, time_zone: str) -> Column:
     """The text of a cell struct built by ``_cell`` for a column of ``dtype``."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -66,6 +78,8 @@ def _cell_text(cell: Column, dtype: T.DataType, time_zone: str) -> Column:
         return (cell["l"] == 1).cast("string")
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return cell["l"].cast("string")
+    if isinstance(dtype, T.DecimalType):
+        return F.substring_index(cell["s"], ":", -1)
     return cell["s"]
 
 

@@ -1,15 +1,11 @@
-"""Exact quantiles of very large columns without gathering a column in one task.
+"""Exact quantiles of columns of any size, without gathering a column in one task.
 
-Spark's exact ``percentile`` keeps every value of a group in one buffer, so
-over a whole table it funnels the column through a single task.  Here the
-k-th smallest value is found by narrowing a value interval instead: each
-round takes ~255 approximate pivots inside the interval (a mergeable sketch)
-and counts, in one distributed aggregate, how many values lie below and at
-each pivot.  A pivot whose counts straddle k is the exact answer; otherwise
-the interval shrinks about 256-fold.  Once an interval holds few enough
-values, they are fetched sorted and the answer is read off.  Every round is
-a column-pruned scan with partial aggregation; ties and hot values are
-handled by the below/at counts.
+Spark's exact ``percentile`` keeps every value of a group in one buffer.  Here
+values are counted by bucket in one grouping, and the bucket that holds a wanted
+rank is divided further until it holds a single value.  The first buckets are
+powers of two, so widely spread values need no more rounds than even ones; the
+later ones divide a range evenly.  A round is one column-pruned scan with partial
+aggregation, and only bucket counts reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -19,18 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIVOTS = 255
-SKETCH_ACCURACY = 100_000
-FETCH_LIMIT = 50_000
-
-
-def _in(v, lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v > F.lit(lo))
-    if hi is not None:
-        cond = cond & (v < F.lit(hi))
-    return cond
+BUCKETS = 4096
 
 
 def kth_values(values: DataFrame, col: str, ranks: list[int]) -> dict[int, float]:
@@ -38,62 +23,30 @@ def kth_values(values: DataFrame, col: str, ranks: list[int]) -> dict[int, float
 
     ``values`` must hold only non-NULL, non-NaN numbers; ranks must be valid.
     """
-    v = F.col(col).cast("double")
-    data = values.select(v.alias("v"))
-    v = F.col("v")
-    # Each open interval (lo, hi) holds the answer; `below` counts values <= lo.
-    state = {k: (None, None, 0) for k in sorted(set(ranks))}
+    data, v = values.select(F.col(col).cast("double").alias("v")), F.col("v")
+    power = F.when(v == 0, 0).otherwise(F.signum(v) * (F.floor(F.log2(F.abs(v))) + 1100)).cast("long")
     result: dict[int, float] = {}
-    for _ in range(64):
-        active = {k: s for k, s in state.items() if k not in result}
-        if not active:
-            break
-        intervals = sorted({(s[0], s[1]) for s in active.values()}, key=str)
-        aggs = []
-        for i, (lo, hi) in enumerate(intervals):
-            inside = _in(v, lo, hi)
-            aggs.append(F.count_if(inside).alias(f"n{i}"))
-            aggs.append(F.percentile_approx(F.when(inside, v), [j / (PIVOTS + 1) for j in range(1, PIVOTS + 1)],
-                                            SKETCH_ACCURACY).alias(f"q{i}"))
-        row = data.agg(*aggs).first()
-        small, pivots = [], {}
-        for i, iv in enumerate(intervals):
-            if row[f"n{i}"] <= FETCH_LIMIT:
-                small.append(iv)
-            else:
-                pivots[iv] = sorted(set(x for x in (row[f"q{i}"] or []) if x is not None))
-        for iv in small:
-            lo, hi = iv
-            vals = [r[0] for r in data.filter(_in(v, lo, hi)).orderBy("v").collect()]
-            for k, s in active.items():
-                if (s[0], s[1]) == iv:
-                    result[k] = vals[k - s[2]]
-        if not pivots:
-            continue
-        cnt = []
-        keys = []
-        for iv, ps in pivots.items():
-            for x in ps:
-                keys.append((iv, x))
-                cnt.append(F.count_if(v < F.lit(x)))
-                cnt.append(F.count_if(v <= F.lit(x)))
-        counts = data.agg(*[c.alias(f"c{j}") for j, c in enumerate(cnt)]).first()
-        table: dict = {}
-        for j, (iv, x) in enumerate(keys):
-            table.setdefault(iv, []).append((x, counts[f"c{2 * j}"], counts[f"c{2 * j + 1}"]))
-        for k, (lo, hi, below) in active.items():
-            if (lo, hi) not in table:
-                continue
-            new_lo, new_hi, new_below = lo, hi, below
-            for x, lt, le in table[(lo, hi)]:
-                if lt <= k < le:
-                    result[k] = x
-                    break
-                if le <= k:
-                    new_lo, new_below = x, le
-                elif lt > k and (new_hi is None or x < new_hi):
-                    new_hi = x
-            state[k] = (new_lo, new_hi, new_below)
+    # Each open part: the ranks in it, its bounds, and the number of values below it.
+    parts = [(sorted(set(ranks)), None, None, 0)] if ranks else []
+    while parts:
+        part, bucket = F.lit(None).cast("int"), F.lit(None).cast("long")
+        for i, (_, lo, hi, _) in enumerate(parts):
+            inside = F.lit(True) if lo is None else v.between(lo, hi)
+            place = power if lo is None else F.least(F.floor((v - lo) / (hi - lo) * BUCKETS), F.lit(BUCKETS - 1)).cast("long")
+            part, bucket = F.when(inside, i).otherwise(part), F.when(inside, place).otherwise(bucket)
+        counts = (data.select("v", part.alias("part"), bucket.alias("bucket")).filter("part IS NOT NULL")
+                  .groupBy("part", "bucket").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                  .orderBy("part", "bucket").collect())
+        narrower = []
+        for i, (wanted, _, _, below) in enumerate(parts):
+            for row in (r for r in counts if r["part"] == i):
+                here = [k for k in wanted if below <= k < below + row["n"]]
+                if here and row["lo"] == row["hi"]:
+                    result.update(dict.fromkeys(here, row["lo"]))
+                elif here:
+                    narrower.append((here, row["lo"], row["hi"], below))
+                below += row["n"]
+        parts = narrower
     return result
 
 

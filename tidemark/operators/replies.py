@@ -23,11 +23,26 @@ def json_candidate(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)([\[{].*[\]}])", 1)
 
 
+def _with_json(df: DataFrame, name: str, text: str) -> DataFrame:
+    """Adds the parsed text as a variant.  JSON allows an object to repeat a key; the parser does so by a setting, read here."""
+    conf, key = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key, None)
+    conf.set(key, "true")
+    try:
+        parsed = df.withColumn(name, F.expr(f"try_parse_json({text})"))
+        parsed.schema
+        return parsed
+    finally:
+        conf.unset(key) if before is None else conf.set(key, before)
+
+
 def extract_json_replies(replies: DataFrame, text_col: str = "text", task_col: str = "task") -> DataFrame:
     """Classify each reply (none / malformed / parsed), count records and out-of-set labels."""
     cand = json_candidate(F.col(text_col))
     df = replies.withColumn("_cand", F.when(cand != "", cand))
-    df = df.withColumn("_v", F.expr("try_parse_json(_cand)"))
+    # In brackets the whole candidate has to be one JSON value; without them text after the first value is ignored.
+    df = _with_json(df, "_one", "concat('[', _cand, ']')")
+    df = df.withColumn("_v", F.expr("CASE WHEN size(try_variant_get(_one, '$', 'array<variant>')) = 1 THEN try_variant_get(_one, '$[0]', 'variant') END"))
     df = df.withColumn("_arr", F.expr("try_variant_get(_v, '$', 'array<variant>')"))
     items = F.when(F.col("_arr").isNotNull(), F.size("_arr")).when(F.col("_v").isNotNull(), F.lit(1))
     outcome = (F.when(F.col("_cand").isNull(), F.lit("none"))

@@ -64,12 +64,25 @@ class Spec:
     column_name: str
     rule: str
     args: dict = field(default_factory=dict)
+    fault: str | None = None  # why the arguments cannot be used
 
     def arg(self, name, default=None):
         v = self.args.get(name, default)
         return default if v is None and default is not None else v
 
 
+def argument_fault(rule: str, args: dict) -> str | None:
+    """Why a check could not judge anything by these arguments, or None."""
+    for name in ("lo", "hi", "threshold"):
+        if args.get(name) is not None and _num(args[name]) is None and rule.endswith(("between", "than")):
+            return f"Argument {name} is not a number: {args[name]}"
+    if rule.endswith("match_regex") and not args.get("pattern"):
+        return "Argument pattern is missing"
+    if rule == "expect_column_quantile_values_to_be_between" and not args.get("quantiles"):
+        return "Argument quantiles is missing"
+    return None
+
+
 def load_specs(check_specs: DataFrame, rules=None, enabled_only: bool = True) -> list[Spec]:
     """Read the (small, fixed) spec table into Spec objects."""
     df = check_specs
@@ -82,8 +95,10 @@ def load_specs(check_specs: DataFrame, rules=None, enabled_only: bool = True) ->
         try:
             args = json.loads(r["args"]) if r["args"] else {}
         except ValueError:
-            args = {}
-        out.append(Spec(int(r["spec_id"]), r["table_name"], r["column_name"], r["rule"], args if isinstance(args, dict) else {}))
+            args = None
+        readable = isinstance(args, dict)
+        out.append(Spec(int(r["spec_id"]), r["table_name"], r["column_name"], r["rule"], args if readable else {},
+                        fault=argument_fault(r["rule"], args) if readable else f"Arguments are not a JSON object: {r['args']}"))
     return out
 
 
@@ -259,6 +274,9 @@ def evaluate(tables: dict[str, DataFrame], specs: list[Spec], sets: ValueSets,
             out.append(Outcome(s, "missing_table", failure_type="Error",
                                message=f"Table {s.table_name} does not exist"))
             continue
+        if s.fault:
+            out.append(Outcome(s, "error", failure_type="Error", message=s.fault))
+            continue
         df = tables[s.table_name]
         if s.column_name not in df.columns:
             if s.rule == "expect_column_to_exist":
@@ -351,7 +369,7 @@ def _evaluate_fused(df: DataFrame, specs: list[Spec], sets: ValueSets) -> list[O
         row = agg.first()
     except Exception as exc:  # a failing fused aggregate: retry each check alone
         if len(keys) == 1:
-            return [Outcome(keys[0][0], "error", failure_type="Error", message=str(exc).splitlines()[0][:500])]
+            return [Outcome(keys[0][0], "error", failure_type="Error", message=str(exc))]
         return [o for s, _ in keys for o in _evaluate_fused(df, [s], sets)]
     out = []
     for i, (s, key) in enumerate(keys):
@@ -370,7 +388,7 @@ def _guarded(df, s, sets, expected, distributions) -> list[Outcome]:
     try:
         return _evaluate_alone(df, s, sets, expected, distributions)
     except Exception as exc:  # one failing spec does not stop the others
-        return [Outcome(s, "error", failure_type="Error", message=str(exc).splitlines()[0][:500])]
+        return [Outcome(s, "error", failure_type="Error", message=str(exc))]
 
 
 def _evaluate_alone(df: DataFrame, s: Spec, sets: ValueSets, expected, distributions) -> list[Outcome]:

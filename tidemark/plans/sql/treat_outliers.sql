@@ -4,7 +4,8 @@ WITH q AS (
   FROM shipments WHERE weight_kg IS NOT NULL AND NOT isnan(weight_kg)
 )
 SELECT shipment_id,
-       CASE WHEN weight_kg < q1 - 1.5 * (q3 - q1) THEN q1 - 1.5 * (q3 - q1)
+       CASE WHEN isnan(weight_kg) THEN weight_kg
+            WHEN weight_kg < q1 - 1.5 * (q3 - q1) THEN q1 - 1.5 * (q3 - q1)
             WHEN weight_kg > q3 + 1.5 * (q3 - q1) THEN q3 + 1.5 * (q3 - q1)
             ELSE weight_kg END AS weight_kg
 FROM shipments, q

@@ -457,8 +457,8 @@ def failure_summary(spark: SparkSession, data_dir: str, sample_size: int = 10) -
              if s.table_name in tables and s.column_name in tables[s.table_name].columns]
     outcomes = rules.evaluate(tables, specs, sets)
     counts = spark.createDataFrame([(o.spec.spec_id, o.spec.table_name, o.spec.column_name, o.spec.rule,
-                                     o.failed_rows or 0) for o in outcomes],
-                                   "spec_id long, table_name string, column_name string, rule string, Failure_Count long")
+                                     o.failed_rows or 0 if o.status == "ok" else None, o.message) for o in outcomes],
+                                   "spec_id long, table_name string, column_name string, rule string, Failure_Count long, message string")
     parts = []
     by_table: dict[str, list[Outcome]] = {}
     for o in outcomes:
@@ -479,7 +479,8 @@ def failure_summary(spark: SparkSession, data_dir: str, sample_size: int = 10) -
     out = counts.join(samples, "spec_id", "left").select(
         "spec_id", "table_name", "column_name", "rule", "Failure_Count",
         F.coalesce("sample_row_ids", F.array().cast("array<string>")).alias("sample_row_ids"),
-        F.when(F.col("Failure_Count") == 0, F.lit("No failing rows"))
+        F.when(F.col("Failure_Count").isNull(), F.concat(F.lit("The check could not run: "), F.coalesce("message", F.lit("no reason given"))))
+         .when(F.col("Failure_Count") == 0, F.lit("No failing rows"))
          .otherwise(F.concat(F.col("Failure_Count").cast("string"), F.lit(" failing rows; showing up to "),
                              F.lit(str(sample_size)), F.lit(" smallest row ids"))).alias("Comments"))
     return out
