@@ -195,3 +195,45 @@ def test_approximate_answers_stay_within_their_error(spark, data_dir):
     for r in validation.check_unique_share_approx(spark, data_dir).collect():
         if exact[r["spec_id"]] is not None:
             assert abs(r["observed"] - exact[r["spec_id"]]) <= 0.05 * exact[r["spec_id"]]
+
+
+def test_shared_keys_against_sets(spark, odd_dir):
+    """Every pair of a column and a key column that share values, counted with Python sets."""
+    from tidemark.plans import profiling
+    from tidemark.session import BRONZE_TABLES, read_table
+    columns, keys = {}, {}
+    for t in BRONZE_TABLES:
+        df = read_table(spark, odd_dir, t)
+        rows = df.collect()
+        for f in df.schema.fields:
+            if f.dataType.simpleString() in ("string", "bigint"):
+                columns[t, f.name] = {r[f.name] for r in rows} - {None}
+        keys[t, df.columns[0]] = columns[t, df.columns[0]]
+    want = {(*c, *k): (len(v), len(v & w)) for c, v in columns.items() for k, w in keys.items() if c != k and v & w}
+    assert {tuple(r)[:4]: tuple(r)[4:6] for r in profiling.discover_references(spark, odd_dir).collect()} == want
+
+
+def test_reply_freshness_against_a_loop(spark, odd_dir):
+    from tidemark.operators.replies import extract_json_replies
+    from tidemark.plans import profiling
+    from tidemark.session import read_table
+    asked = read_table(spark, odd_dir, "model_replies")
+    good = {r.reply_id for r in extract_json_replies(asked).collect() if r.outcome == "parsed"}
+    last, loads = {}, {}
+    for r in asked.collect():
+        times = last.setdefault((r.table_name, r.task), [])
+        if r.reply_id in good:
+            times.append(r.requested_at)
+    for r in read_table(spark, odd_dir, "load_log").collect():
+        if r.status == "Success" and r.ended_at:
+            loads[r.table_name] = max(r.ended_at, loads.get(r.table_name, r.ended_at))
+    want = {k: (max(v, default=None), loads.get(k[0]), k[0] in loads and (not v or max(v) < loads[k[0]])) for k, v in last.items()}
+    assert {(r.table_name, r.task): (r.last_reply_at, r.last_load_at, r.stale) for r in profiling.model_reply_freshness(spark, odd_dir).collect()} == want
+
+
+def test_catalogue_lists_every_rule(spark, odd_dir):
+    from tidemark.plans import profiling
+    from tidemark.session import read_table
+    rows = profiling.rule_catalog(spark, odd_dir).collect()
+    specs = [r.rule for r in read_table(spark, odd_dir, "check_specs").collect() if r.enabled]
+    assert len(rows) == 24 and all(r.enabled_specs == specs.count(r.rule) for r in rows)

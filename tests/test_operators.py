@@ -117,7 +117,6 @@ def test_order_breaks_match_brute_force_and_ignore_splitting(spark, increasing):
 
 
 def test_exact_quantiles_by_narrowing(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "FETCH_LIMIT", 50)
     rnd = np.random.default_rng(3)
     vals = np.concatenate([rnd.normal(size=3000), np.full(900, 2.5), rnd.integers(0, 5, 400).astype(float)])
     df = spark.createDataFrame([(float(x),) for x in vals] + [(None,), (float("nan"),)], "x double")

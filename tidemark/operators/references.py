@@ -64,3 +64,31 @@ def baseline_value_sets(df: DataFrame, columns: list[str], time_col: str, before
     items = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns]
     return (base.select(F.inline(F.array(*items))).filter(F.col("value").isNotNull())
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("rows")))
+
+
+def shared_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Which text and bigint columns share values with the first column of each table, of the same type.
+
+    All columns are turned into (column, value) pairs and made distinct once, so
+    repeated values meet the keys a single time.
+    """
+    cells, keys = [], []
+    for name, df in tables.items():
+        fields = [f for f in df.schema.fields if f.dataType.simpleString() in ("string", "bigint")]
+        items = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("kind"),
+                          F.col(f"`{f.name}`").cast("string").alias("value")) for f in fields]
+        cells.append(df.select(F.inline(F.array(*items))).filter("value IS NOT NULL").distinct())
+        keys.append((name, df.columns[0]))
+    values = cells[0]
+    for more in cells[1:]:
+        values = values.unionByName(more)
+    is_key = F.lit(False)
+    for table, column in keys:
+        is_key = is_key | ((F.col("table_name") == table) & (F.col("column_name") == column))
+    key = values.filter(is_key).select(F.col("table_name").alias("key_table"), F.col("column_name").alias("key_column"), "kind", "value")
+    totals = values.groupBy("table_name", "column_name").agg(F.count("*").alias("distinct_values"))
+    return (values.join(key, ["kind", "value"]).filter("table_name != key_table OR column_name != key_column")
+            .groupBy("table_name", "column_name", "key_table", "key_column").agg(F.count("*").alias("matched_values"))
+            .join(totals, ["table_name", "column_name"])
+            .select("table_name", "column_name", "key_table", "key_column", "distinct_values", "matched_values",
+                    (F.col("matched_values") / F.col("distinct_values")).alias("matched_share")))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import inference, profile, references, replies
+from tidemark.operators import catalog, inference, profile, references, replies
 from tidemark.session import BRONZE_TABLES, fresh_folder, read_table, read_tables, run_concurrently, session_time_zone
 from tidemark.sources.lake import Lake
 
@@ -120,3 +121,31 @@ def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_json_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify raw model replies and count records and out-of-set labels."""
     return replies.extract_json_replies(read_table(spark, data_dir, "model_replies"))
+
+
+def rule_catalog(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The 24 quality rules, each with the number of enabled check specs that use it; replaces the catalogue table."""
+    used = (read_table(spark, data_dir, "check_specs").filter("enabled").groupBy("rule")
+            .agg(F.count("*").alias("enabled_specs")))
+    lake = lake or Lake(spark, fresh_folder(spark, "rule-catalog"))
+    found = catalog.rule_catalog(spark).join(used, "rule", "left").withColumn("enabled_specs", F.coalesce("enabled_specs", F.lit(0)))
+    lake.write(found, "metadata", "rule_catalog")
+    return lake.read("metadata", "rule_catalog")
+
+
+def model_reply_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and task: is the latest readable model reply older than the table's last finished load?"""
+    asked = read_table(spark, data_dir, "model_replies")
+    parsed = replies.extract_json_replies(asked).filter("outcome = 'parsed'").select("reply_id", F.lit(True).alias("parsed"))
+    latest = (asked.select("reply_id", "table_name", "task", "requested_at").join(parsed, "reply_id", "left")
+              .groupBy("table_name", "task").agg(F.expr("max(CASE WHEN parsed THEN requested_at END)").alias("last_reply_at")))
+    loads = read_table(spark, data_dir, "load_log").filter("status = 'Success'").groupBy("table_name").agg(F.max("ended_at").alias("last_load_at"))
+    micros = F.unix_micros("last_load_at") - F.unix_micros("last_reply_at")
+    return (latest.join(loads, "table_name", "left").select(
+        "table_name", "task", "last_reply_at", "last_load_at", (micros / 1_000_000).alias("age_seconds"),
+        (F.col("last_load_at").isNotNull() & F.coalesce(F.col("last_reply_at") < F.col("last_load_at"), F.lit(True))).alias("stale")))
+
+
+def discover_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that share values with another table's key column, with the share of their distinct values found there."""
+    return references.shared_keys(read_tables(spark, data_dir))
