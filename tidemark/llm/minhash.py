@@ -9,7 +9,7 @@ Pairs that may reach the threshold are decided on their full sets.
 A large group of near copies is not compared pair by pair.  Documents with equal
 sets stand for each other.  In every band, members are first compared with one leader;
 what that links is one component already.  Where a band still holds several components, random members of
-them are compared a few times, which joins nearly all that belong together.  In the end all pairs that share a
+them are compared first, which joins nearly all that belong together.  In the end all pairs that share a
 band but lie in different components are compared, so no link is lost.
 """
 
@@ -28,7 +28,7 @@ from tidemark.llm.word_hashes import U, mix, shingles, texts_in_parts
 
 HASHES, ROWS, BITS = 128, 4, 4  # a pair at similarity 0.75 shares no band once in 190,000 cases
 BANDS, WORDS = HASHES // ROWS, HASHES * BITS // 64
-TURNS = 3  # comparisons of single members between components, before all their members are compared
+TURNS = 1  # comparisons of single members between components, before all their members are compared
 MARGIN = 0.22  # over five standard deviations of the estimate
 FINE_HASHES, FINE_BITS, FINE_MARGIN = 1024, 1, 0.1  # for documents that are compared across components
 _FACTORS = (mix(np.arange(1, FINE_HASHES + 1, dtype=U)) >> U(32)).astype(np.uint32) | np.uint32(1)
