@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.llm.word_hashes import NON_LETTERS, PART, U, hash_words, mix
 
@@ -170,15 +171,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float
         held = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if held:
             shared = docs.sparkSession.sparkContext.broadcast(([r[0] for r in held], [r[1] for r in held]))
-            part = rows.mapInArrow(_searcher(shared, share, id_col), kinds)
+            part = rows.mapInArrow(_searcher(shared, share, id_col, to_arrow_type(items.schema["item_id"].dataType)), kinds)
             found = part if found is None else found.unionByName(part)
     return found if found is not None else docs.sparkSession.createDataFrame([], kinds)
 
 
-def _searcher(shared, share: float, id_col: str):
+def _searcher(shared, share: float, id_col: str, kind: pa.DataType):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = Items(*shared.value)
-        kind = pa.array(items.ids).type
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
