@@ -211,11 +211,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         else:
             # These pairs can be as many as a group's size squared, so they meet on sharper signatures.
             fine = fine_signatures(sets.join(rows.select("id").distinct(), "id", "left_semi"))
-            open_ = stored(rows.join(fine, "id"), "open-rows")
+            open_ = stored(rows.join(fine.join(classes.select("id", "bands"), "id"), "id"), "open-rows")
             near = estimate("bits_a", "bits_b", FINE_HASHES, FINE_BITS) >= percent / 100 - FINE_MARGIN
-            a, b = (open_.select("band", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "bits"))) for s in "ab")
-            pairs = (a.join(b, "band").filter((F.col("component_a") < F.col("component_b")) & sizes & near)
-                     .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "component_a", "component_b").distinct())
+            a, b = (open_.select("band", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "bits", "bands"))) for s in "ab")
+            # Alike documents share many bands; the first one they share reports the pair.
+            first = F.array_intersect("bands_a", "bands_b")[0] == F.col("band")
+            pairs = (a.join(b, "band").filter((F.col("component_a") < F.col("component_b")) & sizes & near & first)
+                     .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "component_a", "component_b"))
         found = stored(confirm(pairs, sets, percent), "links-across")
         if not found.isEmpty():
             merges.append(stored(connected_components(found.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))), "merges"))
