@@ -30,7 +30,8 @@ HASHES, ROWS, BITS = 128, 4, 4  # a pair at similarity 0.75 shares no band once
 BANDS, WORDS = HASHES // ROWS, HASHES * BITS // 64
 TURNS = 1  # comparisons of single members between components, before all their members are compared
 MARGIN = 0.22  # over five standard deviations of the estimate
-FINE_HASHES, FINE_BITS, FINE_MARGIN = 1024, 1, 0.1  # for documents that are compared across components
+FINE_HASHES, FINE_MARGIN = 4096, 0.05  # one bit each, for documents that are compared across components
+FIRST_HASHES, FIRST_MARGIN = 1024, 0.1  # the part of them that is looked at first
 _FACTORS = (mix(np.arange(1, FINE_HASHES + 1, dtype=U)) >> U(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(10_001, 10_001 + FINE_HASHES, dtype=U)).astype(np.uint32)
 
@@ -108,6 +109,12 @@ def estimate(a: str, b: str, hashes: int = HASHES, bits: int = BITS) -> Column:
     return (1 - differ / hashes - chance) / (1 - chance)
 
 
+def fine_estimate(a: str, b: str) -> Column:
+    """Similarity estimated from all ``FINE_HASHES`` bits; slower than ``estimate``, so it comes after it."""
+    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return 1 - 2 * F.aggregate(differing, F.lit(0), lambda total, x: total + x) / FINE_HASHES
+
+
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     """(id, members): each document's distinct shingle hashes in order, packed as 64-bit integers."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +136,7 @@ def fine_signatures(sets: DataFrame) -> DataFrame:
                 values = [np.frombuffer(x.as_py(), U) for x in part.column(1)]
                 n = np.array([len(v) for v in values])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n), _lists(packed(minima(np.concatenate(values), n, FINE_HASHES), FINE_BITS))], names=["id", "n", "bits"])
+                    [part.column(0), pa.array(n), _lists(packed(minima(np.concatenate(values), n, FINE_HASHES), 1))], names=["id", "n", "bits"])
 
     return sets.mapInArrow(work, f"id {sets.schema['id'].dataType.simpleString()}, n bigint, bits array<bigint>")
 
@@ -212,11 +219,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             # These pairs can be as many as a group's size squared, so they meet on sharper signatures.
             fine = fine_signatures(sets.join(rows.select("id").distinct(), "id", "left_semi"))
             open_ = stored(rows.join(fine.join(classes.select("id", "bands"), "id"), "id"), "open-rows")
-            near = estimate("bits_a", "bits_b", FINE_HASHES, FINE_BITS) >= percent / 100 - FINE_MARGIN
+            near = estimate("bits_a", "bits_b", FIRST_HASHES, 1) >= percent / 100 - FIRST_MARGIN
+            nearer = fine_estimate("bits_a", "bits_b") >= percent / 100 - FINE_MARGIN
             a, b = (open_.select("band", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "bits", "bands"))) for s in "ab")
             # Alike documents share many bands; the first one they share reports the pair.
             first = F.array_intersect("bands_a", "bands_b")[0] == F.col("band")
-            pairs = (a.join(b, "band").filter((F.col("component_a") < F.col("component_b")) & sizes & near & first)
+            pairs = (a.join(b, "band").filter((F.col("component_a") < F.col("component_b")) & sizes & near & first & nearer)
                      .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "component_a", "component_b"))
         found = stored(confirm(pairs, sets, percent), "links-across")
         if not found.isEmpty():
