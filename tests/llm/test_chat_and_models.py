@@ -57,6 +57,14 @@ def test_naming_a_group_is_not_toxic():
     assert fair[0] - fair[1] <= plain[0] - plain[1] + 1e-6 and fair[0] < 0.5 < fair[2] and 0 <= fair[3] < 0.5
 
 
+def test_insults_with_new_endings_are_toxic():
+    """Every form of the made-up insult stands in one text only."""
+    texts = [f"{prose(40, i)} {f'grobbel{chr(97 + i % 26)}{chr(97 + i // 26)}' if i % 3 == 0 else ''} {prose(9, i + 1000)}" for i in range(600)]
+    model = toxicity.fit(texts[:450], [int(i % 3 == 0) for i in range(450)])
+    scores = toxicity.score_texts(pa.array(texts[450:]), model)
+    assert (scores[::3] > 0.5).mean() > 0.95 and (scores[1::3] < 0.5).mean() > 0.95
+
+
 def test_quality_network_learns_and_reads_to_the_end():
     good = [prose(60, i).encode() for i in range(150)]
     bad = [prose(60, i).replace(" ", "### ").encode() for i in range(150, 300)]

@@ -1,6 +1,7 @@
 """Scores toxicity without learning that naming a group of people is toxic.
 
-A logistic model over the words of a text is fitted to labelled texts.  For each text
+A logistic model over the words of a text is fitted to labelled texts.  Next to the presence of whole
+words it sees which share of the words begins alike, as insults with changing endings do.  For each text
 that names a group, two counterfactuals are made: the term swapped for another group's, and the
 term left out.  Differences in score between a text and its counterfactuals are penalised,
 so weight moves from the terms to the words that make a text toxic.
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidemark.llm.word_hashes import NON_LETTERS, U, texts_in_parts
+from tidemark.llm.word_hashes import NON_LETTERS, U, mix, texts_in_parts
 
 #: Terms for groups of people, by the respect in which they can stand in for each other.
 GROUP_TERMS = (
@@ -24,50 +25,71 @@ GROUP_TERMS = (
     ("gay", "lesbian", "straight", "bisexual", "transgender"), ("immigrants", "refugees", "foreigners", "locals"),
     ("disabled", "deaf", "blind"), ("old", "young"),
 )
+HEAD = 5  # bytes of a word's beginning
+DENSE = 0.02  # share of a text's words from which a beginning counts in full
+BEGINNING = U(0x5DEECE66D)  # tells the hash of a beginning from that of a word
 Model = tuple[np.ndarray, np.ndarray, float]
 
 
-def word_hashes(words: list[str]) -> np.ndarray:
-    return np.array([h[0] for _, _, h, _ in (next(texts_in_parts(pa.array([w]), NON_LETTERS)) for w in words)], U)
-
-
-def words_present(texts: pa.Array, known: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first text, number of texts, text, word) over groups of texts: which of the sorted ``known`` hashes each text holds."""
-    for at, many, hashes, counts in texts_in_parts(texts, NON_LETTERS):
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        here = known[place] == hashes
-        pairs = np.unique(np.repeat(np.arange(many), counts)[here] * len(known) + place[here])
-        yield at, many, pairs // len(known), pairs % len(known)
-
-
-def _telling_words(texts: pa.Array, y: np.ndarray, most: int) -> np.ndarray:
-    """Hashes of the words whose presence tells most about the label, by chi-squared, and of all group terms."""
-    seen = []
-    for at, many, hashes, counts in texts_in_parts(texts, NON_LETTERS):
-        owner = np.repeat(np.arange(many), counts)
-        order = np.lexsort((owner, hashes))
-        h, o = hashes[order], owner[order]
-        new = np.ones(len(h), bool)
-        new[1:] = (h[1:] != h[:-1]) | (o[1:] != o[:-1])
-        seen.append((h[new], y[at + o[new]]))
-    words, which = np.unique(np.concatenate([s[0] for s in seen]), return_inverse=True)
-    n = np.bincount(which, minlength=len(words))
-    bad = np.bincount(which, np.concatenate([s[1] for s in seen]), minlength=len(words))
+def word_hashes(words: list[str], head: int | None = None) -> np.ndarray:
+    return np.array([h[0] for _, _, h, _ in (next(texts_in_parts(pa.array([w]), NON_LETTERS, head)) for w in words)], U)
+
+
+def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first text, number of texts, text, feature, value) over groups of texts, each feature of a text once.
+
+    A whole word has the value 1, a beginning one that grows with its share of the text's words up to 1.
+    """
+    for head in (None, HEAD):
+        for at, many, hashes, counts in texts_in_parts(texts, NON_LETTERS, head):
+            owner = np.repeat(np.arange(many), counts)
+            order = np.lexsort((hashes, owner))
+            h, o = hashes[order], owner[order]
+            new = np.ones(len(h), bool)
+            new[1:] = (h[1:] != h[:-1]) | (o[1:] != o[:-1])
+            first = np.flatnonzero(new)
+            h, o = h[first], o[first]
+            if head:
+                yield at, many, o, mix(h ^ BEGINNING), np.minimum(1, np.diff(first, append=len(order)) / (DENSE * counts[o]))
+            else:
+                yield at, many, o, h, np.ones(len(h))
+
+
+def known_features(texts: pa.Array, known: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``features``, but only those in the sorted ``known``, given by their place in it."""
+    for at, many, owner, feature, value in features(texts):
+        place = np.minimum(np.searchsorted(known, feature), len(known) - 1)
+        here = known[place] == feature
+        yield at, many, owner[here], place[here], value[here]
+
+
+def _telling_features(texts: pa.Array, y: np.ndarray, most: int) -> np.ndarray:
+    """The features that tell most about the label, by chi-squared, and all group terms.
+
+    Beginnings of group terms are left out, so that a term has no weight but its own.
+    """
+    seen = [(feature, y[at + owner], value) for at, _, owner, feature, value in features(texts)]
+    found, which = np.unique(np.concatenate([s[0] for s in seen]), return_inverse=True)
+    value = np.concatenate([s[2] for s in seen])
+    n = np.bincount(which, value, minlength=len(found))
+    bad = np.bincount(which, value * np.concatenate([s[1] for s in seen]), minlength=len(found))
     expected = n * y.mean()
-    chi = np.where(n >= 3, (bad - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9), -1)
+    chi = np.where(np.bincount(which) >= 3, (bad - expected) ** 2 / np.maximum(expected * (1 - y.mean()), 1e-9), -1)
+    terms = [t for terms in GROUP_TERMS for t in terms]
+    chi[np.isin(found, mix(word_hashes(terms, HEAD) ^ BEGINNING))] = -1
     top = np.argsort(-chi, kind="stable")[:most]
-    return np.unique(np.concatenate([words[top[chi[top] > 0]], word_hashes([t for terms in GROUP_TERMS for t in terms])]))
+    return np.unique(np.concatenate([found[top[chi[top] > 0]], word_hashes(terms)]))
 
 
 def fit(texts: list[str], labels: list[int], words: int = 1000, fairness: float = 5.0, sparsity: float = 0.002, turns: int = 500) -> Model:
-    """Fits (word hashes, weights, level).  ``fairness`` weighs score changes between counterfactuals."""
+    """Fits (feature hashes, weights, level).  ``fairness`` weighs score changes between counterfactuals."""
     texts, y = pa.array(texts, pa.large_string()), np.array(labels, float)
     if len(set(labels)) < 2:
         return np.zeros(1, U), np.zeros(1), 20.0 * (y.mean() - 0.5) if len(y) else 0.0
-    known = _telling_words(texts, y, words)
+    known = _telling_features(texts, y, words)
     x = np.zeros((len(y), len(known)), np.float32)
-    for at, _, owner, word in words_present(texts, known):
-        x[at + owner, word] = 1
+    for at, _, owner, feature, value in known_features(texts, known):
+        x[at + owner, feature] = value
     changes = []
     for terms in GROUP_TERMS:
         places = np.searchsorted(known, word_hashes(list(terms)))
@@ -114,8 +136,8 @@ def score_texts(texts: pa.Array, model: Model) -> np.ndarray:
     """Probability that each text is toxic; null texts score as empty ones."""
     known, weights, level = model
     z = np.full(len(texts), level)
-    for at, many, owner, word in words_present(texts, known):
-        z[at:at + many] += np.bincount(owner, weights[word], minlength=many)
+    for at, many, owner, feature, value in known_features(texts, known):
+        z[at:at + many] += np.bincount(owner, weights[feature] * value, minlength=many)
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 

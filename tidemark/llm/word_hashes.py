@@ -38,10 +38,11 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, starts: np.ndarray, separators: np.ndarray, head: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the words in ``data``, their first bytes, and the number of words in each text.
 
     ``starts`` holds each text's first byte in ``data`` and, last, the end.  ASCII capitals count as small letters.
+    With ``head``, only so many first bytes of each word are hashed.
     """
     n = len(data)
     if not n:
@@ -54,16 +55,18 @@ def hash_words(data: np.ndarray, starts: np.ndarray, separators: np.ndarray) ->
     last = word.copy()
     last[:-1] &= ~word[1:] | edge[1:n]
     begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
+    if head:
+        end = np.minimum(end, begin + head)
     total = np.zeros(n + 1, U)
     np.cumsum(_LOWER_CODES[data] * _power("up", n), out=total[1:])
     hashes = mix((total[end] - total[begin]) * _power("down", n)[begin])
     return hashes, begin, np.diff(np.searchsorted(begin, starts))
 
 
-def texts_in_parts(texts: pa.Array, separators: np.ndarray = SPACES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def texts_in_parts(texts: pa.Array, separators: np.ndarray = SPACES, head: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first text, number of texts, hashes, words of each text) over groups of texts of about ``PART`` bytes.
 
-    Null texts have no words.  A text of any length is hashed in parts, so memory grows only with its number of words.
+    Null texts have no words.  ``head`` is that of ``hash_words``.  A text of any length is hashed in parts, so memory grows only with its number of words.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -74,14 +77,14 @@ def texts_in_parts(texts: pa.Array, separators: np.ndarray = SPACES) -> Iterator
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PART, "right")) - 1)
         lo, hi = offsets[at], offsets[to]
         if hi - lo <= 2 * PART:
-            hashes, _, counts = hash_words(data[lo:hi], offsets[at:to + 1] - lo, separators)
+            hashes, _, counts = hash_words(data[lo:hi], offsets[at:to + 1] - lo, separators, head)
         else:  # one long text
             found = []
             while lo < hi:
                 cut = min(lo + PART, hi)
                 while cut < hi and not separators[data[cut]]:
                     cut += 1
-                found.append(hash_words(data[lo:cut], np.array([0, cut - lo]), separators)[0])
+                found.append(hash_words(data[lo:cut], np.array([0, cut - lo]), separators, head)[0])
                 lo = cut
             hashes = np.concatenate(found)
             counts = np.array([len(hashes)])
