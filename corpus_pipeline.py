@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import block_naming, decontamination, jobs, minhash, packing, quality
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import stored, with_row_key
 from tidemark.session import read_table
 
 
@@ -20,25 +20,28 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return docs.filter(quality.scorer(model)("text") >= 0.7)
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Documents whose id is in ``kept``, which grows with the corpus and so is never broadcast."""
-    return docs.join(kept.select("doc_id").hint("merge"), "doc_id", "left_semi")
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows whose key is in ``kept``, which grows with the corpus and so is never broadcast."""
+    return keyed.join(kept.select("row_key").hint("merge"), "row_key", "left_semi").drop("row_key")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of equal texts."""
-    return _only(docs, block_naming.exact_duplicates(docs).filter("kept"))
+    keyed = with_row_key(docs, "doc_id")
+    return _only(keyed, block_naming.group_keyed(keyed).filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
-    return _only(docs, minhash.near_duplicates(docs).filter("kept"))
+    keyed = with_row_key(docs, "doc_id")
+    return _only(keyed, minhash.group_keyed(keyed).filter("kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(stored(leaks, "leaks").select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = with_row_key(docs, "doc_id")
+    leaks = decontamination.find_benchmark_passages(keyed, read_table(spark, sf_dir, "benchmark"), id_col="row_key")
+    return keyed.join(stored(leaks, "leaks").select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

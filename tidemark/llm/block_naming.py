@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import stored, with_row_key
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -41,6 +41,7 @@ def name_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    key_bits: int = 64) -> DataFrame:
     """(id, text_sha256, depth, name): two documents have equal depth and name exactly when their texts are equal.
 
+    Ids have to be unique and not null.
     ``key_bits`` shortens the hash that brings blocks together; results do not depend on it.
     """
     text = normalised(F.col(text_col)).cast("binary")
@@ -84,10 +85,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal when they are identical after each run of ASCII white space
     has become one space; a null text equals an empty one.  The document with the
-    smallest id of a group stays.  Ids have to be unique and not null.  Extra columns
-    are not read; an empty table gives no rows.
+    smallest id of a group stays.  Null ids come after all others, and of rows with one id and text one
+    stays.  Extra columns are not read; an empty table gives no rows.
     """
-    named = stored(name_documents(docs, id_col, text_col, block_bytes, key_bits), "identities")
-    groups = stored(named.groupBy("depth", "name").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size")), "groups")
+    keyed = with_row_key(docs.select(id_col, text_col), id_col)
+    return group_keyed(keyed, text_col, block_bytes, key_bits).select(
+        F.col("row_key.id").alias(id_col), F.col("keep_key.id").alias("keep_id"), "group_size", "kept", "text_sha256")
+
+
+def group_keyed(keyed: DataFrame, text_col: str = "text", block_bytes: int = 8192, key_bits: int = 64) -> DataFrame:
+    """The same for rows with a stored ``row_key``: row_key, keep_key, group_size, kept, text_sha256."""
+    named = stored(name_documents(keyed, "row_key", text_col, block_bytes, key_bits), "identities")
+    groups = stored(named.groupBy("depth", "name").agg(F.min("id").alias("keep_key"), F.count("*").alias("group_size")), "groups")
     return named.join(groups, ["depth", "name"]).select(
-        F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        F.col("id").alias("row_key"), "keep_key", "group_size", (F.col("id") == F.col("keep_key")).alias("kept"), "text_sha256")

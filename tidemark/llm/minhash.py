@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import stored, with_row_key
 from tidemark.llm.word_hashes import U, mix, shingles, texts_in_parts
 
 HASHES, ROWS, BITS = 128, 4, 4  # a pair at similarity 0.75 shares no band once in 190,000 cases
@@ -189,10 +189,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     its distinct runs of ``size`` words; with fewer words, the whole sequence.  Documents whose sets reach
     ``percent`` of similarity are linked; ``component_id`` is the smallest id a document
     reaches over links, and that document is kept.  Null texts and texts without words have an
-    empty set and are linked with nothing.  Ids have to be unique and not null.  Extra
-    columns are not read; an empty table gives no rows.
+    empty set and are linked with nothing.  Null ids come after all others, and of rows with one id
+    and text one is kept, unless they have no words.  Extra columns are not read; an empty table gives no rows.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    keyed = with_row_key(docs.select(id_col, text_col), id_col)
+    return group_keyed(keyed, text_col, size, percent).select(
+        F.col("row_key.id").alias(id_col), "n_shingles", F.col("component_key.id").alias("component_id"), "kept")
+
+
+def group_keyed(keyed: DataFrame, text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
+    """The same for rows with a stored ``row_key``: row_key, n_shingles, component_key, kept."""
+    rows = keyed.select(F.col("row_key").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(sketch(rows, size), "sketches")
     classes = stored(sketches.groupBy("set_key", "n").agg(F.min(F.struct("id", "bits", "bands")).alias("first"))
                      .select("set_key", "n", "first.*"), "set-classes")
@@ -237,7 +244,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .select("doc", "n", F.coalesce("component", "id").alias("component")))
     for merge in merges:
         member = _merged(member, merge)
-    return (docs.select(F.col(id_col).alias("doc")).join(member, "doc", "left")
-            .select(F.col("doc").alias(id_col), F.coalesce("n", F.lit(0)).alias("n_shingles"),
-                    F.coalesce("component", "doc").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+    return (keyed.select(F.col("row_key").alias("doc")).join(member, "doc", "left")
+            .select(F.col("doc").alias("row_key"), F.coalesce("n", F.lit(0)).alias("n_shingles"),
+                    F.coalesce("component", "doc").alias("component_key"))
+            .withColumn("kept", F.col("row_key") == F.col("component_key")))

@@ -48,10 +48,9 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int, id_col: str = "doc_i
     return rows.mapInArrow(encode, f"doc_id {kind}, source string, ids binary, n bigint")
 
 
-def place_slices(tokens: DataFrame, length: int, window: int, shares: Mapping[str, float] | None, seed: int) -> DataFrame:
-    """(doc_id, start, n, position): where each slice of a document lies in the one stream of all windows."""
-    queue = (tokens.select("doc_id", F.coalesce("source", F.lit("")).alias("source"), "n",
-                           F.xxhash64(F.lit(seed), "doc_id").alias("turn"))
+def place_slices(tokens: DataFrame, length: int, window: int, shares: Mapping[str, float] | None) -> DataFrame:
+    """(row, start, n, position): where each slice of a document lies in the one stream of all windows."""
+    queue = (tokens.select("row", F.coalesce("source", F.lit("")).alias("source"), "n", "turn")
              .withColumn("part", F.pmod("turn", F.lit(BLOCKS))))
     parts = queue.groupBy("source", "part").agg(F.sum("n").alias("n"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,21 +61,21 @@ def place_slices(tokens: DataFrame, length: int, window: int, shares: Mapping[st
     if shares:
         weight = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
         share = F.coalesce(F.try_element_at(weight, "source") / float(sum(shares.values())), share)
-    inside = Window.partitionBy("source", "part").orderBy("turn", "doc_id", "n").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "part").orderBy("turn", "n", "row").rowsBetween(Window.unboundedPreceding, -1)
     slices = (queue.withColumn("_in", F.coalesce(F.sum("n").over(inside), F.lit(0)))
               .join(parts, ["source", "part"])
               .withColumn("quantum", F.greatest(F.lit(1), F.ceil(share * window)))
-              .select("doc_id", "source", "quantum", (F.col("_in") + F.col("ahead")).alias("queued"), F.col("n").alias("doc_n"),
+              .select("row", "source", "quantum", (F.col("_in") + F.col("ahead")).alias("queued"), F.col("n").alias("doc_n"),
                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(length).cast("long"))).alias("start"))
               .withColumn("n", F.least(F.lit(length), F.col("doc_n") - F.col("start")))
               .withColumn("queued", F.col("queued") + F.col("start"))
               .withColumn("window", F.ceil((F.col("queued") + F.col("n")) / F.col("quantum"))))
-    slices = stored(slices.select("doc_id", "source", "queued", "start", "n", "window"), "slices")
+    slices = stored(slices.select("row", "source", "queued", "start", "n", "window"), "slices")
     starts = running_starts(slices.groupBy("window").agg(F.sum("n").alias("n")), "window", "n")
-    served = Window.partitionBy("window").orderBy("source", "queued", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    served = Window.partitionBy("window").orderBy("source", "queued", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (slices.withColumn("_w", F.coalesce(F.sum("n").over(served), F.lit(0)))
             .join(starts.withColumnRenamed("start", "_s"), "window")
-            .select("doc_id", "start", "n", (F.col("_s") + F.col("_w")).alias("position")))
+            .select("row", "start", "n", (F.col("_s") + F.col("_w")).alias("position")))
 
 
 def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, end_id: int = 1, window: int = 1 << 18,
@@ -92,13 +91,14 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, end
     it), length, ids (little-endian 32-bit token ids), doc_tokens, sequence_id,
     offset.  Only the last sequence can be short.  A null or empty text is one
     piece that holds ``end_id`` alone; a null source is a queue of its own;
-    repeated ids are kept apart by nothing but their text, so ``id_col`` has to
-    be unique and not null.  An empty table gives no rows.  Other columns are
-    not read.
+    rows with null or repeated ids are documents of their own.  An empty table
+    gives no rows.  Other columns are not read.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = stored(tokenize(docs, path, end_id, id_col, text_col, source_col), "tokens")
-    places = (place_slices(tokens, length, window, shares, seed).groupBy("doc_id")
+    # The turn in the queue also depends on the tokens, as many rows may share an id.
+    tokens = stored(tokenize(docs, path, end_id, id_col, text_col, source_col).withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "ids"))
+                    .withColumn("row", F.monotonically_increasing_id()), "tokens")
+    places = (place_slices(tokens, length, window, shares).groupBy("row")
               .agg(F.collect_list(F.struct("start", "n", "position")).alias("slices")))
     kind = tokens.schema["doc_id"].dataType.simpleString()
 
@@ -120,7 +120,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, length: int = 2048, end
                      *(pa.array(out[n], pa.int64()) for n in names[4:])], names=names)
 
     # Both sides grow with the corpus, so neither may be broadcast, however small an estimate makes it look.
-    return (tokens.select("doc_id", "ids").join(places.hint("merge"), "doc_id")
+    return (tokens.select("row", "doc_id", "ids").join(places.hint("merge"), "row").select("doc_id", "ids", "slices")
             .mapInArrow(cut, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, "
                              "sequence_id bigint, offset bigint"))
 

@@ -20,6 +20,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs``, stored, with a ``row_key`` that tells rows apart whose ids are null or repeated.
+
+    Keys sort like the ids in their field ``id``, null ids last.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("row_key", key), "keyed-rows")
+
+
 def running_starts(totals: DataFrame, key: str, value: str, block: int = 4096) -> DataFrame:
     """For one row per non-negative integer ``key``: the sum of ``value`` over all smaller keys.
 
