@@ -64,3 +64,10 @@ def test_quantiles_of_any_size_and_spread(spark):
         df = spark.createDataFrame([(x,) for x in xs], "v double")
         ranks = [0, len(xs) // 3, len(xs) // 2, len(xs) - 1]
         assert quantiles.kth_values(df, "v", ranks) == {k: sorted(xs)[k] for k in ranks}
+
+
+def test_formats_are_checked_with_long_values_and_some_dozens_of_distinct_ones(spark):
+    from tidemark.operators.inference import detect_anomalies
+    codes = [(f"AB-{i:05d}", f"AB-{i % 70:05d}") for i in range(994)] + [("x" * 90, "?")] * 6
+    found = {name: reason for name, reason, *_ in detect_anomalies(spark.createDataFrame(codes, "code string, few string"), rare_share=0.008)}
+    assert all("unusual format (most look like AA-99999)" in reason for reason in found.values()), found
