@@ -1,4 +1,4 @@
-"""Jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``conversations`` of a folder.
+"""Jobs over the tables ``documents``, ``labels``, ``benchmark``, ``conversations`` and ``pages`` of a folder.
 
 Each takes a session and the folder, applies one operator to the whole table and reports what it did in
 few columns: positions, sizes and digests instead of texts.
@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (block_naming, chat, decontamination, minhash, packing, personal_data, quality, secrets, sharding, toxicity)
+from tidemark.llm import (block_naming, chat, decontamination, minhash, packing, personal_data, quality, repeats, secrets, sharding, toxicity, warc)
 from tidemark.llm.labelled_sample import remainder, sample_labelled
 from tidemark.llm.spans import count_kind, joined
-from tidemark.session import read_table
+from tidemark.session import fresh_folder, read_table
 
 SHARDS = 16
 SAMPLE_ROWS, SAMPLE_LONGEST = 3000, 1 << 16  # labelled texts a classifier is fitted to, and the bytes of the longest one
@@ -102,3 +102,28 @@ def digest_conversations(turns: DataFrame) -> DataFrame:
 def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with the edits between the two."""
     return decontamination.find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def digest_repeats(docs: DataFrame) -> DataFrame:
+    """Each document's periodic stretches, the most repetitive one, and a digest of the text without repeats."""
+    found = repeats.find_repeats(docs)
+    ratio = lambda r: r["length"] / r["period"]
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, r: F.when(ratio(r) > ratio(a), r).otherwise(a))  # runs come by start and period
+    best = F.when(F.size("runs") > 0, best)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n"))), "")
+    return found.withColumn("best", best).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and reports what the archives give back."""
+    folder = fresh_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    found = warc.read_archives(spark, folder)
+    page = lambda c: warc.page_of(F.col(c)).cast("bigint")
+    return found.select(
+        page("record_id").alias("page_id"), F.col("size").alias("payload_bytes"),
+        F.when(F.col("type") == "revisit", F.substring_index("digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
