@@ -3,13 +3,17 @@ r"""Formats conversations for training as a prefix tree, so that shared turns ar
 Template of a turn: ``<turn ROLE>TEXT</turn>`` and a line feed.  In roles and texts a backslash goes before each
 ``\``, ``<`` and ``>``, so no text can imitate a mark, and taking the backslashes away gives the text back.
 
-Conversations that begin with the same turns share those nodes of the tree.  Nodes are laid out depth
-first in one stream of tokens.  A token sees its own node up to itself and the whole of its node's
-ancestors, given as intervals of the stream; its position id counts the tokens on the path from the root.
+Conversations that begin with the same turns share those nodes of the tree.  The tree is cut into chains: a node
+belongs to the chain of one of the conversations through it, the same one as long as the path goes on with it.  Chains
+are laid out depth first in one stream of tokens, each in one piece.  So a token sees its own chain up to itself and,
+for each chain that the path came from, one interval of the stream; its position id counts the tokens on the path from the
+root.  The conversation that leads in a node is the one with the lowest hash, which keeps the number of chains on a path
+near the logarithm of the number of conversations.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -17,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import join_dealt, stored
 
-KEY = 32  # characters of a node's key; a path is the keys from the root on
 TURN = r"(?s)^<turn ((?:[^\\>]|\\.)*+)>(.*)</turn>\n$"
 
 
@@ -38,72 +41,99 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def conversation_paths(turns: DataFrame, conv_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """(conv_id, turns): each conversation's turns in order, with the path of the node that each one ends at."""
-    clean = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), clean(role_col).alias("role"), clean(text_col).alias("text"))
-    whole = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+def _name_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbers the turns of each conversation and names the node that each one ends at by a hash of all turns up to it."""
+    conversation, key, depth = object(), b"", 0
+    for batch in batches:
+        depths, keys = [], []
+        for at, role, text in zip(batch.column(0).to_pylist(), *(batch.column(i).to_pylist() for i in (1, 2))):
+            if at != conversation:
+                conversation, key, depth = at, b"", 0
+            role = role.encode()
+            key = hashlib.blake2b(key + len(role).to_bytes(8) + role + text.encode(), digest_size=16).digest()
+            depth += 1
+            depths.append(depth)
+            keys.append(key)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(depths, pa.int64()), pa.array(keys, pa.binary())], names=["conv_id", "role", "text", "depth", "key"])
 
-    def follow(done: Column, turn: Column) -> Column:
-        above = F.right(done["path"], F.lit(KEY))
-        key = F.left(F.sha2(F.concat(above, F.lit("\n"), escape(turn["role"]), F.lit(">"), turn["text"]), 256), F.lit(KEY))
-        path = F.concat(done["path"], key)
-        return F.struct(path.alias("path"), F.concat(done["nodes"], F.array(F.struct(path.alias("path"), turn["role"].alias("role"), turn["text"].alias("text")))).alias("nodes"))
 
-    start = F.struct(F.lit("").alias("path"), F.array().cast("array<struct<path:string,role:string,text:string>>").alias("nodes"))
-    return whole.select("conv_id", F.aggregate("turns", start, follow, lambda done: done["nodes"]).alias("turns"))
+def _encoder(file: str):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(file)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                opened, inner, closed = ([e.ids for e in tokenizer.encode_batch(part.column(i).to_pylist(), add_special_tokens=False)] for i in (3, 4, 5))
+                own = [r == "assistant" for r in part.column(2).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:3], pa.array([a + b + c for a, b, c in zip(opened, inner, closed)], pa.list_(pa.int32())),
+                     pa.array([len(a) for a in opened], pa.int32()), pa.array([len(a) + len(b) * o for a, b, o in zip(opened, inner, own)], pa.int32())],
+                    names=["chain", "depth", "role", "token_ids", "loss_from", "loss_to"])
+    return encode
 
 
 def format_conversations(turns: DataFrame, vocabulary: str | None = None, conv_col: str = "conv_id", turn_col: str = "turn",
                          role_col: str = "role", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
-    """The tree's nodes and each conversation's last node.
+    """The tree's nodes, and which nodes of other chains each conversation begins with.
 
-    Nodes: path, role, token_ids, start and end in the stream, position (of the first token), ancestors (intervals of the
-    stream that the node's tokens also see), loss_from and loss_to (the tokens of an assistant's text; equal for other roles).
-    Conversations: conv_id, path.
+    Nodes: chain and depth (which name the node), role, token_ids, start and end in the stream, position (of the first token), ancestors
+    (intervals of the stream that the node's tokens also see), loss_from and loss_to (the tokens of an assistant's text; equal for other roles).
+    Beginnings: chain (the conversation's own), owner (the other chain), first and last (depths there).  The field ``id`` of a
+    chain is the id of its conversation.
 
-    Turns are ordered by turn, role and text, null turns last; null roles and texts are empty; repeated rows are turns of their
-    own.  Rows with a null conversation id form one conversation.  An empty table gives two empty ones.
+    Turns are ordered by turn, role and text, null turns first; null roles and texts are empty; repeated rows are turns of their
+    own.  Rows with a null conversation id form one conversation.  An empty table gives two empty ones.  A conversation of any length
+    passes through one task turn by turn; it is never held whole.
     """
     file = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    paths = stored(conversation_paths(turns, conv_col, turn_col, role_col, text_col), "conversation-paths")
-    distinct = paths.select(F.explode("turns").alias("t")).select("t.*").distinct()
-    marked = distinct.select("path", "role", F.concat(F.lit("<turn "), escape(F.col("role")), F.lit(">")), escape(F.col("text")), F.lit("</turn>\n"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                opened, inner, closed = ([e.ids for e in tokenizer.encode_batch(part.column(i).to_pylist(), add_special_tokens=False)] for i in (2, 3, 4))
-                own = [r == "assistant" for r in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([a + b + c for a, b, c in zip(opened, inner, closed)], pa.list_(pa.int32())),
-                     pa.array([len(a) for a in opened], pa.int32()), pa.array([len(a) + len(b) * o for a, b, o in zip(opened, inner, own)], pa.int32())],
-                    names=["path", "role", "token_ids", "loss_from", "loss_to"])
-
-    nodes = stored(marked.mapInArrow(encode, "path string, role string, token_ids array<int>, loss_from int, loss_to int"), "nodes")
-    # Depth first is the order of paths.  Lengths are summed within ranges of paths and over the ranges.
-    light = stored(nodes.select("path", F.size("token_ids").cast("bigint").alias("n")).repartitionByRange("path")
-                   .withColumn("range", F.spark_partition_id()), "ranges")
-    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranges = light.groupBy("range").agg(F.sum("n").alias("n")).select("range", before(Window.orderBy("range")).alias("ahead"))
-    placed = stored(light.withColumn("inside", before(Window.partitionBy("range").orderBy("path"))).join(ranges, "range")
-                    .select("path", "n", (F.col("ahead") + F.col("inside")).alias("start")), "placed")
-    levels = F.sequence(F.lit(1), (F.length("path") / KEY).cast("int"))
-    upward = placed.select("path", F.explode(F.transform(levels, lambda i: F.substring(F.col("path"), F.lit(1), i * KEY))).alias("above"))
-    seen = (upward.join(placed.select(F.col("path").alias("above"), "start", "n"), "above").groupBy("path")
-            .agg(F.array_sort(F.collect_list(F.struct("start", (F.col("start") + F.col("n")).alias("end")))).alias("line")))
-    own = F.element_at("line", -1)
-    ancestors = F.slice("line", F.lit(1), F.size("line") - 1)
-    ahead = F.aggregate(ancestors, F.lit(0).cast("bigint"), lambda a, s: a + s["end"] - s["start"])
-    tree = nodes.join(seen, "path").select("path", "role", "token_ids", own["start"].alias("start"), own["end"].alias("end"),
-                                           ahead.alias("position"), ancestors.alias("ancestors"), "loss_from", "loss_to")
-    return stored(tree, "tree"), paths.select("conv_id", F.element_at("turns", -1)["path"].alias("path"))
-
-
-def read_back(tree: DataFrame, conversations: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(conv_id, turns) rebuilt from tokens alone: an array of (depth, role, text, learned, formatted).
+    clean = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    rows = turns.select(F.col(conv_col).alias("conv_id"), F.col(turn_col).alias("turn"), clean(role_col).alias("role"), clean(text_col).alias("text"))
+    kind = turns.schema[conv_col].dataType.simpleString()
+    steps = (rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").select("conv_id", "role", "text")
+             .mapInArrow(_name_nodes, f"conv_id {kind}, role string, text string, depth bigint, key binary"))
+    steps = stored(steps.withColumn("chain", F.struct(F.xxhash64("conv_id").alias("hash"), F.col("conv_id").alias("id"))).drop("conv_id"), "turns")
+
+    met = steps.groupBy("key").agg(F.min("chain").alias("owner"), F.count("*").alias("n")).filter("n > 1").select("key", "owner")
+    hops = stored(join_dealt(steps.select("chain", "depth", "key"), met, ["key"], "inner").filter("owner != chain")
+                  .groupBy("chain", "owner").agg(F.min("depth").alias("first"), F.max("depth").alias("last")), "beginnings")
+    above = stored(hops.groupBy("chain").agg(F.max("last").alias("above")), "above")
+    own = steps.join(above, "chain", "left").filter(F.col("depth") > F.coalesce("above", F.lit(0)))
+    marked = own.select("chain", "depth", "role", F.concat(F.lit("<turn "), escape(F.col("role")), F.lit(">")), escape(F.col("text")), F.lit("</turn>\n"))
+    shape = f"chain struct<hash:bigint,id:{kind}>, depth bigint, role string, token_ids array<int>, loss_from int, loss_to int"
+    nodes = stored(marked.mapInArrow(_encoder(file), shape), "nodes")
+    return nodes.join(_place(nodes.select("chain", "depth", F.size("token_ids").cast("bigint").alias("n")), hops), ["chain", "depth"]), hops
+
+
+def _place(sizes: DataFrame, hops: DataFrame) -> DataFrame:
+    """(chain, depth, start, end, position, ancestors) for nodes of ``n`` tokens."""
+    before = lambda w, c: F.coalesce(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    inside = stored(sizes.withColumn("inside", before(Window.partitionBy("chain").orderBy("depth"), "n")), "inside")
+    # A chain comes before those that branch off from it, and of these the ones from deeper nodes come first.
+    path = hops.groupBy("chain").agg(F.array_sort(F.collect_list(F.struct("last", "owner"))).alias("from"))
+    step = lambda owner, less: F.struct(owner.alias("owner"), less.cast("bigint").alias("less"))
+    above = F.coalesce(F.transform("from", lambda h: step(h["owner"], -h["last"])), F.array())
+    ordered = (inside.groupBy("chain").agg(F.sum("n").alias("n")).join(path, "chain", "left")
+               .select("chain", "n", F.concat(above, F.array(step(F.col("chain"), F.lit(-(1 << 62))))).alias("path")))
+    ranged = stored(ordered.repartitionByRange("path").withColumn("range", F.spark_partition_id()), "ranges")
+    ranges = ranged.groupBy("range").agg(F.sum("n").alias("n")).select("range", before(Window.orderBy("range"), "n").alias("ahead"))
+    starts = stored(ranged.withColumn("within", before(Window.partitionBy("range").orderBy("path"), "n")).join(ranges, "range")
+                    .select("chain", (F.col("ahead") + F.col("within")).alias("begin")), "starts")
+    branched = hops.select(F.col("owner").alias("chain"), F.col("last").alias("depth")).distinct()
+    seen = branched.join(inside, ["chain", "depth"]).join(starts, "chain").select(
+        F.col("chain").alias("owner"), F.col("depth").alias("last"), F.struct(F.col("begin").alias("start"), (F.col("begin") + F.col("inside") + F.col("n")).alias("end")).alias("interval"))
+    lines = join_dealt(hops.select("chain", "owner", "last"), seen, ["owner", "last"], "inner").groupBy("chain").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("last", "interval"))), lambda h: h["interval"]).alias("line"),
+        F.sum(F.col("interval.end") - F.col("interval.start")).alias("ahead"))
+    placed = inside.join(starts.join(lines, "chain", "left"), "chain")
+    start = F.col("begin") + F.col("inside")
+    line = F.coalesce("line", F.array().cast("array<struct<start:bigint,end:bigint>>"))
+    own = F.array(F.struct(F.col("begin").alias("start"), start.alias("end")))
+    return placed.select("chain", "depth", start.alias("start"), (start + F.col("n")).alias("end"), (F.coalesce("ahead", F.lit(0)) + F.col("inside")).alias("position"),
+                         F.when(F.col("inside") > 0, F.concat(line, own)).otherwise(line).alias("ancestors"))
+
+
+def read_back(tree: DataFrame, beginnings: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(conv_id, depth, role, text, learned, formatted): every turn of every conversation, rebuilt from tokens alone.
 
     ``learned`` is the text under the loss mask, ``formatted`` the turn as it was emitted.
     """
@@ -112,17 +142,17 @@ def read_back(tree: DataFrame, conversations: DataFrame, vocabulary: str | None
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(file)
         for batch in batches:
-            ids, lo, hi = (batch.column(i).to_pylist() for i in (1, 2, 3))
+            ids, lo, hi = (batch.column(i).to_pylist() for i in (2, 3, 4))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string()),
+                [*batch.columns[:2], pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string()),
                  pa.array(tokenizer.decode_batch([x[a:b] for x, a, b in zip(ids, lo, hi)], skip_special_tokens=False), pa.string())],
-                names=["path", "formatted", "learned"])
-
-    text = tree.select("path", "token_ids", "loss_from", "loss_to").mapInArrow(decode, "path string, formatted string, learned string")
-    text = text.select("path", unescape(F.regexp_extract("formatted", TURN, 1)).alias("role"), unescape(F.regexp_extract("formatted", TURN, 2)).alias("text"),
-                       unescape(F.col("learned")).alias("learned"), "formatted")
-    levels = F.sequence(F.lit(1), (F.length("path") / KEY).cast("int"))
-    steps = conversations.select("conv_id", F.explode(levels).alias("depth"), F.col("path").alias("_leaf")).select(
-        "conv_id", "depth", F.substring(F.col("_leaf"), F.lit(1), F.col("depth") * KEY).alias("path"))
-    return (steps.join(stored(text, "decoded"), "path").groupBy("conv_id")
-            .agg(F.array_sort(F.collect_list(F.struct("depth", "role", "text", "learned", "formatted"))).alias("turns")))
+                names=["chain", "depth", "formatted", "learned"])
+
+    kind = tree.schema["chain"].dataType.simpleString()
+    text = tree.select("chain", "depth", "token_ids", "loss_from", "loss_to").mapInArrow(decode, f"chain {kind}, depth bigint, formatted string, learned string")
+    text = stored(text.select("chain", "depth", unescape(F.regexp_extract("formatted", TURN, 1)).alias("role"), unescape(F.regexp_extract("formatted", TURN, 2)).alias("text"),
+                              unescape(F.col("learned")).alias("learned"), "formatted"), "decoded")
+    shared = beginnings.select("chain", "owner", F.explode(F.sequence("first", "last")).alias("depth"))
+    read = join_dealt(shared, text.join(shared.select(F.col("owner").alias("chain"), "depth").distinct(), ["chain", "depth"], "left_semi")
+                      .withColumnRenamed("chain", "owner"), ["owner", "depth"], "inner")
+    return text.unionByName(read.drop("owner")).select(F.col("chain.id").alias("conv_id"), "depth", "role", "text", "learned", "formatted")

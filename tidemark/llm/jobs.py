@@ -6,6 +6,10 @@ few columns: positions, sizes and digests instead of texts.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +91,38 @@ def _spans(found: DataFrame, kinds: tuple[str, ...], by_start: bool) -> DataFram
                         F.sha2(joined(base, by_start), 256).alias("base_sha256"), joined(F.col("findings"), by_start).alias("spans"))
 
 
+def _digest_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each conversation of rows that come in order; no conversation is held whole."""
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    now = None
+    for batch in batches:
+        done = []
+        for id_, role, text, learned, formatted in zip(*(c.to_pylist() for c in batch.columns)):
+            if now is None or now[0] != id_:
+                done += [now] if now else []
+                now = [id_, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+            now[1] += 1
+            now[2].update(f"{role}\n{text}\n".encode())
+            now[3] += len(learned)
+            now[4].update(learned.encode())
+            now[5] += len(formatted)
+        if done:
+            yield _digests(done, names, batch.schema.field(0).type)
+    if now:
+        yield _digests([now], names, batch.schema.field(0).type)
+
+
+def _digests(done: list[list], names: list[str], kind: pa.DataType) -> pa.RecordBatch:
+    columns = list(zip(*([i, n, a.hexdigest(), c, b.hexdigest(), f] for i, n, a, c, b, f in done)))
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], kind), *map(pa.array, columns[1:])], names=names)
+
+
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Formats conversations as a prefix tree, rebuilds them from its tokens and digests what came back."""
     back = chat.read_back(*chat.format_conversations(turns))
-    text = lambda part: F.array_join(F.transform("turns", part), "")
-    learned = text(lambda t: t["learned"])
-    return back.select(
-        "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(text(lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), 256).alias("turns_sha256"),
-        F.length(learned).cast("bigint").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
-        F.length(text(lambda t: t["formatted"])).cast("bigint").alias("formatted_chars"))
+    kind = back.schema["conv_id"].dataType.simpleString()
+    return (back.repartition("conv_id").sortWithinPartitions("conv_id", "depth").select("conv_id", "role", "text", "learned", "formatted")
+            .mapInArrow(_digest_turns, f"conv_id {kind}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"))
 
 
 def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

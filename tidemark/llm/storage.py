@@ -29,6 +29,16 @@ def with_row_key(docs: DataFrame, id_col: str) -> DataFrame:
     return stored(docs.withColumn("row_key", key), "keyed-rows")
 
 
+def join_dealt(rows: DataFrame, few: DataFrame, keys: list[str], how: str = "left", parts: int = 16) -> DataFrame:
+    """Joins ``rows``, many of which may share a key, with ``few``, which has each key once.
+
+    Rows of one key are dealt into ``parts``, and ``few`` is repeated for each.  ``few`` is stored first, so that
+    Spark knows its size and broadcasts it if it is small enough.
+    """
+    dealt = stored(few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), "dealt")
+    return rows.withColumn("_part", (F.monotonically_increasing_id() % parts).cast("int")).join(dealt, [*keys, "_part"], how).drop("_part")
+
+
 def running_starts(totals: DataFrame, key: str, value: str, block: int = 4096) -> DataFrame:
     """For one row per non-negative integer ``key``: the sum of ``value`` over all smaller keys.
 

@@ -16,11 +16,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import stored
+from tidemark.llm.storage import join_dealt, stored
 
 GAP = "\r\n\r\n"  # ends headers and records
 MARK = "\r\nWARC/1."  # no header line but a record's first can begin so
-SALTS = 16  # parts into which the pages of one payload are dealt
 
 
 def _urn(id_: Column) -> Column:
@@ -44,9 +43,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit("").cast("binary"))
     known = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), payload.alias("payload")).withColumns(
         {"digest": F.sha2("payload", 256), "size": F.octet_length("payload")})
-    shared = stored(known.filter(F.col("size") >= least_shared).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-                    .filter("n > 1").select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")), "shared-payloads")
-    rows = known.withColumn("salt", (F.monotonically_increasing_id() % SALTS).cast("int")).join(shared.withColumn("again", F.lit(True)), ["digest", "salt"], "left")
+    shared = (known.filter(F.col("size") >= least_shared).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+              .filter("n > 1").select("digest", "first", F.lit(True).alias("again")))
+    rows = join_dealt(known, shared, ["digest"])
     again = F.coalesce(F.col("again"), F.lit(False)) & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit(GAP))
     uri = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "%0A")
