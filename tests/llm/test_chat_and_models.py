@@ -70,6 +70,27 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark):
     assert [decontamination.fewest_edits(a, b) for a, b in (("abc", "xxabcxx"), ("abc", "xaxc"), ("kitten", "sitting"), ("a", ""))] == [0, 1, 2, 1]
 
 
+def test_changed_passages_are_found_in_any_script(spark):
+    r = random.Random(12)
+    scripts = ["abcdefghilmnoprstu     ", "0123456789", "的一是不了人我在有他这为之大来以个中上们"]
+    items = ["".join(r.choice(scripts[i % 3]) for _ in range(r.randint(100, 300))) for i in range(60)] + ["".join(r.choice(scripts[0]) for _ in range(300_000))]
+
+    def change(text, share):
+        text = list(text)
+        for _ in range(int(share * len(text))):
+            at, letter = r.randrange(len(text)), r.choice("abcdefgh123")
+            text[at:at + r.randint(0, 1)] = r.choice([letter, ""])
+        return "".join(text)
+
+    docs = [(k * 100 + i, prose(r.randint(0, 90), i) + change(item, share) + prose(9, i)) for k, share in enumerate((0, .08, .14)) for i, item in enumerate(items[:60])]
+    docs += [(1000, prose(40, 5) + items[60][150_000:155_000]), (1001, items[0][:60]), (1002, "x" * 100_000)]
+    found = {tuple(x) for x in decontamination.find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id int, text string"), spark.createDataFrame(list(enumerate(items)), "item_id int, text string")).select("doc_id", "item_id").collect()}
+    caught = [sum((k * 100 + i, i) in found for i in range(60)) for k in range(3)]
+    assert caught[0] == 60 and caught[1] >= 58 and caught[2] >= 54
+    assert {f for f in found if f[0] >= 1000 or f[0] % 100 != f[1]} == {(1000, 60)}
+
+
 def test_naming_a_group_is_not_toxic():
     texts, labels = [], []
     for i in range(600):  # in these labels one group is named mostly in toxic texts

@@ -1,16 +1,16 @@
-"""Finds passages of a benchmark in documents, also slightly changed ones.
+"""Finds passages of a benchmark in documents, also changed ones.
 
-Windows of a document as long as an item are compared with the items.  A random walk (the CGK
-embedding) reads a window character by character and sometimes stays where it is; two
-texts a few edits apart then agree in most steps.  Characters sampled from such walks form
-keys, and repeating this with many walks finds nearly all close pairs.  Each pair found is
-settled by its exact edit distance.
+A random walk (the CGK embedding) reads a text byte by byte and sometimes stays where it is.  Two texts a few edits
+apart soon fall into step again, so that most of what the walks read is equal.  Bytes sampled from a walk form a key.
+Walks start at every place of the items, and in documents at a small fixed stride.  A shared key also tells where the
+window as long as the item has to lie; windows that share several keys are settled by their exact edit distance.
 
-A window is only placed where three words in a row agree with an item, which also aligns it.
+Nothing depends on words, so items in any script are found.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidemark.llm.word_hashes import NON_LETTERS, PART, U, hash_words, mix
+from tidemark.llm.word_hashes import PART, U, mix
 
-WALKS, SAMPLED = 16, 3  # walks, and characters sampled from each; at 10 % of edits nine pairs in ten share a key
-SEED_WORDS = 3
-BLOCK_BYTES = 32 << 20  # of benchmark text held by every task; a larger benchmark is searched in several blocks
+WALKS, STEPS, SAMPLED = 4, 32, 16  # walks from each place, their steps, and the bytes sampled from each
+STRIDE = 8  # bytes between the places in documents where walks start
+SHARED = 4  # keys that a window has to share with an item; with 14 % of edits 96 in 100 passages do
+LONGEST_PART = 2000  # characters; a longer item is searched in parts
+BLOCK_BYTES = 4 << 20  # of benchmark text held by every task; a larger benchmark is searched in several blocks
 
 
 def fewest_edits(item: str, text: str) -> int:
@@ -50,116 +52,106 @@ def fewest_edits(item: str, text: str) -> int:
     return best
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    n = len(words) - SEED_WORDS + 1
-    return mix(sum(words[i:i + n] * U(2 * i + 3) for i in range(SEED_WORDS))) if n > 0 else np.empty(0, U)
+@functools.cache
+def _plan() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each walk and step: a factor and a term that toss a coin for each byte, and whether the step is sampled."""
+    rng = np.random.default_rng(11)
+    factors = rng.integers(0, 128, (WALKS, STEPS), dtype=np.uint8) * np.uint8(2) + np.uint8(1)
+    picks = np.zeros((WALKS, STEPS), bool)
+    for walk in picks:
+        walk[rng.choice(STEPS, SAMPLED, replace=False)] = True
+    return factors, rng.integers(0, 256, (WALKS, STEPS), dtype=np.uint8), picks
+
+
+def walk_keys(data: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
+    """The key of one walk from each start.  ``data`` goes on for ``STEPS`` bytes behind the last start."""
+    factors, terms, picks = _plan()
+    here, key = starts.copy(), np.full(len(starts), walk + 1, U)
+    for step in range(STEPS):
+        char = data.take(here)
+        if picks[walk, step]:
+            key *= U(0x100000001B3)
+            key += char
+        here += (char ^ (char >> np.uint8(3))) * factors[walk, step] + terms[walk, step] >> np.uint8(7)
+    return mix(key)
 
 
 class Items:
-    """Benchmark items with their word seeds and the keys of their walks."""
+    """Benchmark items in parts, with the keys of the walks from each of their places."""
 
     def __init__(self, ids: list, texts: list[str]):
-        self.ids, self.texts = ids, [(t or "").lower() for t in texts]
-        raw = [t.encode() for t in self.texts]
-        self.lengths = np.array([len(r) for r in raw], np.int64)
-        found = []
-        for i, r in enumerate(raw):
-            words, begin, _ = hash_words(np.frombuffer(r, np.uint8), np.array([0, len(r)]), NON_LETTERS)
-            seeds = _seeds(words)
-            found.append((seeds, np.full(len(seeds), i), begin[:len(seeds)]))
-        seeds, item, offset = (np.concatenate([f[k] for f in found]) for k in range(3))
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.item, self.offset = seeds[order], item[order], offset[order]
-        self.bits = np.zeros(1 << 20, bool)
-        self.bits[(self.seeds & U((1 << 20) - 1)).astype(np.int64)] = True
-        data = np.frombuffer(b"".join(raw), np.uint8)
-        keys = walk_keys(data, np.cumsum(self.lengths) - self.lengths, self.lengths)
-        self.by_key: dict[int, list[int]] = {}
-        for i, row in enumerate(keys.tolist()):
-            for key in row:
-                self.by_key.setdefault(key, []).append(i)
-        self.keys = np.unique(keys)
-
-
-def walk_keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One key per window and walk.  A walk over ``length`` bytes is sampled in its first 1.5 x ``length`` steps."""
-    out = np.empty((len(starts), WALKS), U)
-    rng = np.random.default_rng(11)
-    picks = rng.random((WALKS, SAMPLED))
-    for at in range(0, len(starts), 256):
-        start, length = starts[at:at + 256, None], lengths[at:at + 256, None]
-        here = np.zeros((len(start), WALKS), np.int64)
-        seen = np.zeros((int(1.5 * length.max(initial=0)) + 1, len(start), WALKS), np.uint8)
-        salt = mix(np.arange(WALKS, dtype=U) + U(1))
-        for step in range(len(seen)):
-            inside = here < length
-            char = np.where(inside, data[np.minimum(start + here, len(data) - 1)], 0)
-            seen[step] = char
-            here += _coins(step, salt)[np.arange(WALKS), char]
-        key = np.broadcast_to(salt, here.shape) ^ length.astype(U)
-        for k in range(SAMPLED):
-            step = (picks[:, k] * 1.5 * length).astype(np.int64)
-            key = mix(key * U(257) + np.take_along_axis(seen, step[None], axis=0)[0])
-        out[at:at + 256] = key
-    return out
-
-
-_tossed: dict[int, np.ndarray] = {}
-
-
-def _coins(step: int, salt: np.ndarray) -> np.ndarray:
-    """Whether each walk moves on after reading each byte at this step."""
-    if step not in _tossed:
-        _tossed[step] = (mix(salt[:, None] + U(1000 * step) + np.arange(256, dtype=U)) >> U(63)).astype(np.int8)
-    return _tossed[step]
+        self.ids, self.parts, found = ids, [], []
+        for item, text in enumerate(texts):
+            text = text.lower()
+            count = -(-len(text) // LONGEST_PART)
+            size = -(-len(text) // max(1, count))
+            for at in range(0, len(text), max(1, size)):
+                part = text[at:at + size]
+                raw = np.frombuffer(part.encode(), np.uint8)
+                places = np.arange(len(raw) - STEPS)
+                if len(places):
+                    keys = [walk_keys(raw, places, walk) for walk in range(WALKS)]
+                    found.append((np.concatenate(keys), np.full(WALKS * len(places), len(self.parts)), np.tile(places, WALKS)))
+                self.parts.append((item, part, len(raw)))
+        keys, part, offset = (np.concatenate([f[k] for f in found] or [np.empty(0, U if k == 0 else np.int64)]) for k in range(3))
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.part, self.offset = keys[order], part[order], offset[order]
+        self.sizes = np.array([p[2] for p in self.parts], np.int64)
+        self.seen = np.zeros(1 << 24, bool)
+        self.seen[(self.keys >> U(40)).astype(np.int64)] = True
+
+
+def find_windows(data: np.ndarray, items: Items) -> np.ndarray:
+    """(first byte, part) of windows of ``data`` that share a key with an item's part."""
+    found = []
+    starts = np.arange(0, len(data), STRIDE)
+    data = np.append(data, np.zeros(STEPS, np.uint8))
+    for walk in range(WALKS):
+        keys = walk_keys(data, starts, walk)
+        maybe = np.flatnonzero(items.seen[(keys >> U(40)).astype(np.int64)])
+        left, right = (np.searchsorted(items.keys, keys[maybe], side) for side in ("left", "right"))
+        many = right - left
+        hit = np.repeat(left - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        found.append(np.stack([np.repeat(starts[maybe], many) - items.offset[hit], items.part[hit]], 1))
+    return np.concatenate(found)
 
 
 def find_in(texts: pa.Array, items: Items, share: float) -> Iterator[tuple[int, int, int]]:
     """(text, item, edits) for every item that a text holds with at most ``share`` of its length in edits."""
     texts = pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")).cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if offsets[-1] == offsets[0] or not len(items.seeds):
+    if offsets[-1] == offsets[0] or not len(items.keys):
         return
     data = np.frombuffer(texts.buffers()[2], np.uint8)
-    windows = []
-    margin = int(items.lengths.max()) * 2
-    for lo in range(int(offsets[0]), int(offsets[-1]), PART):  # parts overlap by more than an item
-        hi = min(lo + PART + margin, int(offsets[-1]))
-        edges = offsets[(offsets > lo) & (offsets < hi)] - lo
-        words, begin, _ = hash_words(data[lo:hi], np.concatenate([[0], edges, [hi - lo]]), NON_LETTERS)
-        seeds = _seeds(words)
-        maybe = np.flatnonzero(items.bits[(seeds & U((1 << 20) - 1)).astype(np.int64)])
-        left, right = (np.searchsorted(items.seeds, seeds[maybe], side) for side in ("left", "right"))
-        many = right - left
-        hit = np.repeat(left - (np.cumsum(many) - many), many) + np.arange(many.sum())
-        place = np.repeat(begin[maybe], many) + lo
-        text = np.searchsorted(offsets, place, "right") - 1
-        start = np.maximum(place - items.offset[hit], offsets[text])
-        windows.append(np.stack([text, start, items.lengths[items.item[hit]]], 1))
-    windows = np.unique(np.concatenate(windows), axis=0)
-    windows = windows[windows[:, 1] + (1 - share) * windows[:, 2] <= offsets[windows[:, 0] + 1]]
-    if not len(windows):
-        return
-    keys = walk_keys(data, windows[:, 1], windows[:, 2])
     best: dict[tuple[int, int], int] = {}
-    for w in np.flatnonzero(np.isin(keys, items.keys).any(axis=1)):
-        text, start, length = windows[w].tolist()
-        for i in {i for key in keys[w].tolist() for i in items.by_key.get(key, ())}:
-            slack = int(share * length) + 4
-            if best.get((text, i)) == 0:
+    margin = STEPS + int(items.sizes.max()) * 2
+    for lo in range(int(offsets[0]), int(offsets[-1]), PART):  # parts overlap by more than an item
+        windows = find_windows(data[lo:min(lo + PART + margin, int(offsets[-1]))], items)
+        windows[:, 0] += lo
+        middle = np.clip(windows[:, 0] + items.sizes[windows[:, 1]] // 2, offsets[0], offsets[-1] - 1)
+        text = np.searchsorted(offsets, middle, "right") - 1
+        # Windows of one item that start within 64 bytes count as one; such stretches overlap by half.
+        near = np.stack([text, windows[:, 1], windows[:, 0] // 32], 1)
+        near, keys = np.unique(np.concatenate([near, near - [0, 0, 1]]), axis=0, return_counts=True)
+        near = near[keys >= SHARED]
+        for text, part, start in near.tolist():
+            item, wanted, size = items.parts[part]
+            if best.get((text, item)) == 0:
                 continue
-            part = data[max(start - slack, offsets[text]):min(start + length + slack, offsets[text + 1])].tobytes().decode(errors="ignore")
-            edits = fewest_edits(items.texts[i], part)
-            if edits <= share * len(items.texts[i]):
-                best[text, i] = min(edits, best.get((text, i), edits))
-    yield from ((text, i, edits) for (text, i), edits in best.items())
+            slack = int(share * size) + 64
+            own = data[max(start * 32 - slack, offsets[text]):min(start * 32 + 64 + size + slack, offsets[text + 1])].tobytes().decode(errors="ignore")
+            edits = fewest_edits(wanted, own)
+            if edits <= share * len(wanted):
+                best[text, item] = min(edits, best.get((text, item), edits))
+    yield from ((text, item, edits) for (text, item), edits in best.items())
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, share: float = 0.15, id_col: str = "doc_id", text_col: str = "text",
                             item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(document id, item id, edits) for every benchmark item that a document holds, capitals or not.
 
-    A passage counts when at most ``share`` of the item's characters have to be edited.  Items of fewer than three words
+    A passage counts when at most ``share`` of the item's characters have to be edited.  An item of more than 2,000 characters
+    is searched in equal parts, and a document that holds one of them holds the item; edits are those of the part.  Items under 40 bytes
     are too short to tell and match nothing; so do null and empty texts.  Repeated items are each
     reported; an empty table gives no rows; other columns are not read.
     """

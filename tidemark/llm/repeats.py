@@ -170,9 +170,9 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     runs = stored(stretches.groupBy("row").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("start", "period", "length"))), lambda r: F.struct(r["start"].alias("start"), r["length"].alias("length"), r["period"].alias("period")))
         .cast(FOUND).alias("runs")), "runs")
-    marked = texts.filter(F.size("fragments") > 0).join(runs, "row", "left")
+    marked = texts.filter(F.size("fragments") > 0).join(runs.hint("merge"), "row", "left")
     shorter = stored(marked.filter("runs IS NOT NULL").select("row", "words", "runs").mapInArrow(_collapse, "row bigint, collapsed string"), "collapsed")
     none = F.array().cast(FOUND)
     plain = texts.filter(F.size("fragments") == 0).select("id", "n_words", none.alias("runs"), F.col("words").alias("collapsed"))
-    return plain.unionByName(marked.join(shorter, "row", "left").select("id", "n_words", F.coalesce("runs", none).alias("runs"),
+    return plain.unionByName(marked.join(shorter.hint("merge"), "row", "left").select("id", "n_words", F.coalesce("runs", none).alias("runs"),
                                                                          F.coalesce("collapsed", "words").alias("collapsed")))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.session import fresh_folder
 
+BROADCAST_BYTES = 16 << 20  # as text
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it as read back.
@@ -32,10 +34,13 @@ def with_row_key(docs: DataFrame, id_col: str) -> DataFrame:
 def join_dealt(rows: DataFrame, few: DataFrame, keys: list[str], how: str = "left", parts: int = 16) -> DataFrame:
     """Joins ``rows``, many of which may share a key, with ``few``, which has each key once.
 
-    Rows of one key are dealt into ``parts``, and ``few`` is repeated for each.  ``few`` is stored first, so that
-    Spark knows its size and broadcasts it if it is small enough.
+    ``few`` is broadcast if it takes at most ``BROADCAST_BYTES``.  Otherwise rows of one key are dealt into ``parts``, and
+    ``few`` is repeated for each.
     """
-    dealt = stored(few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), "dealt")
+    few = stored(few, "few")
+    if (few.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(few), keys, how)
+    dealt = few.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).hint("merge")
     return rows.withColumn("_part", (F.monotonically_increasing_id() % parts).cast("int")).join(dealt, [*keys, "_part"], how).drop("_part")
 
 

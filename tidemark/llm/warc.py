@@ -117,9 +117,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     keeps what there is.  If a header gives a wrong length, the records after it in its file cannot be reached.
     """
     pieces = spark.read.option("lineSep", MARK).text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+        "value", F.col("_metadata.file_path").alias("path"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
     candidates = stored(_place_candidates(pieces), "placed")
-    real = stored(_reachable(candidates).select("file", "at", "whole"), "records")
+    real = stored(_reachable(candidates).select("file", "at", "whole"), "records").hint("merge")
     # Nearly all pieces are whole records.  The others belong to the last record before them.
     marked = candidates.select("file", "block", "row", "at").join(real, ["file", "at"], "left")
     own = F.when(F.col("whole").isNotNull(), F.struct("at", "whole"))
@@ -128,18 +128,18 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     earlier = blocks.select("file", "block", F.last("last", ignorenulls=True).over(
         Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
     owned = marked.withColumn("owner", inside).join(earlier, ["file", "block"]).withColumn("owner", F.coalesce("owner", "earlier"))
-    odd = stored(owned.filter("whole IS NULL OR NOT whole").select("row", "at", F.when(~F.col("owner.whole"), F.col("owner.at")).alias("record"), F.lit(True).alias("odd")), "broken-records")
-    joined = pieces.join(odd, "row", "left")
-    parts = joined.filter("record IS NOT NULL").groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
-    mended = parts.select("file", F.array_join(F.transform("parts", lambda p: p["value"]), MARK).alias("value"))
-    return _parse(joined.filter("odd IS NULL").select("file", "value").unionByName(mended))
+    odd = owned.filter("whole IS NULL OR NOT whole").select("row", "at", F.when(~F.col("owner.whole"), F.col("owner.at")).alias("record"), F.lit(True).alias("odd"))
+    joined = join_dealt(pieces, odd, ["row"])
+    parts = joined.filter("record IS NOT NULL").groupBy("path", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("parts"))
+    mended = parts.select("path", F.array_join(F.transform("parts", lambda p: p["value"]), MARK).alias("value"))
+    return _parse(joined.filter("odd IS NULL").select("path", "value").unionByName(mended))
 
 
 def _parse(records: DataFrame) -> DataFrame:
     header = _header(F.col("value"))
     rest = lambda text, head: F.substring(text.cast("binary"), F.octet_length(head) + len(GAP) + 1, F.lit((1 << 31) - 1))
     block = F.substring(rest(F.col("value"), header), F.lit(1), _length(header).cast("int"))
-    found = records.select("file", header.alias("header"), block.alias("block")).select(
+    found = records.select(F.col("path").alias("file"), header.alias("header"), block.alias("block")).select(
         "file", _field(F.col("header"), "WARC-Type").alias("type"), _field(F.col("header"), "WARC-Record-ID").alias("record_id"),
         _field(F.col("header"), "WARC-Refers-To").alias("refers_to"), _field(F.col("header"), "WARC-Target-URI").alias("uri"),
         _field(F.col("header"), "WARC-Payload-Digest").alias("digest"), _field(F.col("header"), "Content-Type").startswith("application/http").alias("http"), "block")
