@@ -36,7 +36,11 @@ def double_text(c: Column) -> Column:
     digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(plain, r"^-?([0-9.]+)E-", 1), r"\.0$", ""), r"\.", "")
     zeros = F.repeat(F.lit("0"), F.regexp_extract(plain, r"E-([0-9]+)$", 1).try_cast("int") - 1)
     small = F.concat(F.when(c < 0, F.lit("-0.")).otherwise(F.lit("0.")), zeros, digits)
-    return (F.when(c.isNull(), F.lit(None).cast("string")).when(big & dec.isNotNull(), dec)
+    # From 1e20 on, the digits of "d.dddEn" are filled up with zeros.
+    whole = F.regexp_replace(F.regexp_replace(F.regexp_extract(plain, r"^-?([0-9.]+)E", 1), r"\.0$", ""), r"\.", "")
+    length = F.regexp_extract(plain, r"E([0-9]+)$", 1).try_cast("int") + 1
+    huge = F.concat(F.when(c < 0, F.lit("-")).otherwise(F.lit("")), F.rpad(whole, length, "0"), F.lit(".0"))
+    return (F.when(c.isNull(), F.lit(None).cast("string")).when(big & dec.isNotNull(), dec).when(plain.rlike(r"E[0-9]"), huge)
             .when(plain.contains("E-"), small).otherwise(plain))
 
 

@@ -302,6 +302,7 @@ def dynamic_sample(df: DataFrame, fraction: float = 0.01, cap: int = 10_000, see
     on how the table is split.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
+    cols += [c.isNull() for c in cols]  # the hash passes over NULL, so its place has to be told apart
     h1 = F.xxhash64(F.lit(seed), *cols)
     h2 = F.xxhash64(F.lit(seed + 7919), *cols)
     counts = df.select(h1.alias("_h1"), h2.alias("_h2")).groupBy("_h1", "_h2").count()

@@ -24,7 +24,8 @@ def kth_values(values: DataFrame, col: str, ranks: list[int]) -> dict[int, float
     ``values`` must hold only non-NULL, non-NaN numbers; ranks must be valid.
     """
     data, v = values.select(F.col(col).cast("double").alias("v")), F.col("v")
-    power = F.when(v == 0, 0).otherwise(F.signum(v) * (F.floor(F.log2(F.abs(v))) + 1100)).cast("long")
+    # Zero and both infinities have buckets of their own.
+    power = F.when(v == 0, 0).when(F.abs(v) == math.inf, F.signum(v) * 5000).otherwise(F.signum(v) * (F.floor(F.log2(F.abs(v))) + 1100)).cast("long")
     result: dict[int, float] = {}
     # Each open part: the ranks in it, its bounds, and the number of values below it.
     parts = [(sorted(set(ranks)), None, None, 0)] if ranks else []
@@ -66,7 +67,7 @@ def interpolated_quantiles(values: DataFrame, col: str, ps: list[float], n: int)
     out = {}
     for p, (x, lo, hi) in pos.items():
         a, b = vals[lo], vals[hi]
-        out[p] = a + (b - a) * (x - lo) if hi != lo else a
+        out[p] = a if a == b or x == lo else a + (b - a) * (x - lo)
     return out
 
 

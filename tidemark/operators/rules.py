@@ -49,6 +49,9 @@ ROW_RULES = (
 )
 
 
+# Rules judged from the counts of a column's distinct values.
+COUNTING_RULES = ("expect_column_values_to_be_unique", "expect_column_proportion_of_unique_values_to_be_between")
+
 # Approved sets up to this size are inlined as literal IN-lists (a hash set
 # in generated code); larger ones are joined.
 INLINE_SET_LIMIT = 10_000
@@ -152,10 +155,20 @@ def within(observed, lo, hi) -> bool:
 
 
 def regex_for_java(pattern: str) -> str:
-    """Make a final '$' mean the very end of the value, as in most regex dialects' intent."""
-    if pattern.endswith("$") and not pattern.endswith("\\$"):
-        return pattern[:-1] + r"\z"
-    return pattern
+    """Make each '$' mean the very end of the value; Java's also stands before a final line feed.
+
+    Escaped ones and those in brackets are plain characters and stay.
+    """
+    out, depth, chars = [], 0, iter(pattern)
+    for c in chars:
+        if c == "\\":
+            c += next(chars, "")
+        elif c == "$" and not depth:
+            c = r"\z"
+        else:
+            depth += (c == "[") - (c == "]" and depth > 0)
+        out.append(c)
+    return "".join(out)
 
 
 def _col(name: str) -> Column:
@@ -307,7 +320,12 @@ def evaluate(tables: dict[str, DataFrame], specs: list[Spec], sets: ValueSets,
                 rest.append(s)
         if fused_specs:
             jobs.append(lambda df=df, fs=fused_specs: _evaluate_fused(df, fs, sets))
-        for s in rest:
+        counted: dict[str, list[Spec]] = {}
+        for s in [s for s in rest if s.rule in COUNTING_RULES]:
+            counted.setdefault(s.column_name, []).append(s)
+        for ss in counted.values():
+            jobs.append(lambda df=df, ss=ss: _evaluate_counts(df, ss))
+        for s in [s for s in rest if s.rule not in COUNTING_RULES]:
             jobs.append(lambda df=df, s=s: _guarded(df, s, sets, expected, distributions))
     # Independent jobs run concurrently; Spark interleaves their tasks on idle cores.
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
@@ -328,8 +346,7 @@ def _fusable(s: Spec, df: DataFrame, sets: ValueSets) -> bool:
             return False
     return s.rule in ("expect_column_min_to_be_between", "expect_column_max_to_be_between",
                       "expect_column_mean_to_be_between", "expect_column_sum_to_be_between",
-                      "expect_column_stdev_to_be_between",
-                      "expect_column_proportion_of_unique_values_to_be_between")
+                      "expect_column_stdev_to_be_between")
 
 
 def fused_aggregate(df: DataFrame, specs: list[Spec], sets: ValueSets) -> tuple[DataFrame, list]:
@@ -356,8 +373,6 @@ def fused_aggregate(df: DataFrame, specs: list[Spec], sets: ValueSets) -> tuple[
             fused.append((s, "obs", _sum_expr(v, dtype)))
         elif r == "expect_column_stdev_to_be_between":
             fused.append((s, "obs", F.stddev_samp(v.cast("double"))))
-        elif r == "expect_column_proportion_of_unique_values_to_be_between":
-            fused.append((s, "obs", F.try_divide(F.count_distinct(v).cast("double"), F.count(F.lit(1)).cast("double"))))
     agg = df.agg(*[a.alias(f"a{i}") for i, (_, _, a) in enumerate(fused)])
     return agg, [(s, key) for s, key, _ in fused]
 
@@ -384,6 +399,28 @@ def _evaluate_fused(df: DataFrame, specs: list[Spec], sets: ValueSets) -> list[O
     return out
 
 
+def _evaluate_counts(df: DataFrame, specs: list[Spec]) -> list[Outcome]:
+    """All checks of one column that need its distinct values, from one grouping."""
+    name = specs[0].column_name
+    v = nan_to_null(_col(name), df.schema[name].dataType)
+    try:
+        row = df.groupBy(v.alias("v")).count().agg(
+            F.count("v").alias("distinct"), F.sum("count").alias("rows"),
+            F.sum(F.when(F.col("v").isNotNull() & (F.col("count") > 1), F.col("count"))).alias("repeated")).first()
+    except Exception as exc:  # e.g. a type that cannot be grouped
+        return [Outcome(s, "error", failure_type="Error", message=str(exc)) for s in specs]
+    out = []
+    for s in specs:
+        if s.rule == "expect_column_values_to_be_unique":
+            n = int(row["repeated"] or 0)
+            out.append(Outcome(s, "ok", passed=n == 0, failed_rows=n, distinct_values=int(row["distinct"]), failure_type=None if n == 0 else "RowLevel"))
+        else:
+            share = row["distinct"] / row["rows"] if row["rows"] else None
+            ok = within(share, s.arg("lo"), s.arg("hi"))
+            out.append(Outcome(s, "ok", passed=ok, observed=share, failure_type=None if ok else "Aggregate"))
+    return out
+
+
 def _guarded(df, s, sets, expected, distributions) -> list[Outcome]:
     try:
         return _evaluate_alone(df, s, sets, expected, distributions)
@@ -401,13 +438,6 @@ def _evaluate_alone(df: DataFrame, s: Spec, sets: ValueSets, expected, distribut
              "expect_column_values_to_be_in_type_list"):
         n = int(df.agg(F.count_if(row_failure(s, df, sets))).first()[0])
         return [Outcome(s, "ok", passed=n == 0, failed_rows=n, failure_type=None if n == 0 else "RowLevel")]
-    if r == "expect_column_values_to_be_unique":
-        v = nan_to_null(c, dtype)
-        counts = df.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").count()
-        row = counts.agg(F.count("*").alias("d"), F.sum(F.when(F.col("count") > 1, F.col("count"))).alias("f")).first()
-        n = int(row["f"] or 0)
-        return [Outcome(s, "ok", passed=n == 0, failed_rows=n, distinct_values=int(row["d"]),
-                        failure_type=None if n == 0 else "RowLevel")]
     if r in ("expect_column_values_to_be_in_set", "expect_column_distinct_values_to_be_in_set"):
         s_val = c if isinstance(dtype, T.StringType) else value_text(c, dtype)
         vals = df.select(s_val.alias("_v")).filter(F.col("_v").isNotNull())

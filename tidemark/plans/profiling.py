@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +41,8 @@ def load_layer_tables(spark: SparkSession, data_dir: str, lake: Lake | None = No
     The layer is a catalogue database; listing it skips temporary views.
     """
     lake = lake or Lake(spark, fresh_folder(spark, "layer"))
-    db = "bronze_" + lake.root.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{lake.root}/bronze'")
+    db = f"bronze_{uuid.uuid5(uuid.NAMESPACE_URL, lake.root).hex[:12]}"  # a lake's folder may hold any characters
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for name in BRONZE_TABLES:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{data_dir.rstrip('/')}/{name}.parquet'")
     listed = [t.name for t in spark.catalog.listTables(db) if not t.isTemporary]

@@ -107,8 +107,7 @@ def transform_expr(df: DataFrame, column: str, transform: str, args: dict | None
     if transform == "trim_upper":
         return F.upper(tx.strip_ws(c))
     if transform == "clean_contact":
-        kind = args.get("kind") or ("phone" if "phone" in column.lower() else "email")
-        return tx.clean_phone(c) if kind == "phone" else tx.clean_email(c)
+        return tx.clean_phone(c) if args["kind"] == "phone" else tx.clean_email(c)
     if transform == "trim_lower_blank":
         e = F.lower(tx.strip_ws(c))
         return F.when(e != "", e)
@@ -226,10 +225,10 @@ def clean_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None
     lake = lake or Lake(spark, fresh_folder(spark, "silver"))
     run_at = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
     def one(tname: str, df: DataFrame) -> list[tuple]:
-        suggestions = inference.suggest_cleaning(df)
-        plan = [{"column": c, "transform": t, "rule": t} for c, _, t, _, _ in suggestions if t]
+        suggestions = inference.plan_cleaning(df)
+        plan = [{"column": c, "transform": t, "rule": t, "args": args} for c, _, t, _, _, args in suggestions if t]
         log = clean_table(spark, lake, tname, df, plan, run_at)
-        reasons = {c: (d, r) for c, _, _, d, r in suggestions}
+        reasons = {c: (d, r) for c, _, _, d, r, _ in suggestions}
         return [row + reasons.get(row[2], (None, None)) for row in log]
 
     tables = read_tables(spark, data_dir, table_names, spread_out=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ def _observed_text(o: Outcome) -> str | None:
     x = float(o.observed)
     if x != x or x in (float("inf"), float("-inf")):
         return "Infinity" if x == float("inf") else ("-Infinity" if x == float("-inf") else "NaN")
-    return repr(x) if 1e-3 <= abs(x) < 1e7 or x == 0 else format(x, ".17g")
+    text = format(Decimal(repr(x)), "f")
+    return text if "." in text else text + ".0"
 
 
 def verdict_rows(outcomes: list[Outcome], exec_id: str, run_ts: str) -> list[tuple]:
@@ -174,27 +176,18 @@ def long_results(spark: SparkSession, tables: dict[str, DataFrame], outcomes: li
     return verdicts.unionByName(detail)
 
 
-ROUTES = ("passed", "failed", "errors")
-
-
 def route_results(lake: Lake, results: DataFrame, prefix: str = "dq_validation") -> DataFrame:
     """Write passed, failed (RowLevel) and errors (every other failure) tables.
 
-    The long result is computed and written once, partitioned by route, so
-    each routed table is one partition folder (``<prefix>/route=<name>``);
-    a route without rows still gets an empty table.  Returns the union of
-    the three routed tables.
+    The long result is computed and written once, as one table partitioned by
+    ``route`` (passed, failed or errors), so reading one route reads one folder.
+    Returns all rows.
     """
     route = (F.when(F.col("Status") == "Passed", F.lit("passed"))
              .when(F.col("Failure_Type") == "RowLevel", F.lit("failed"))
              .otherwise(F.lit("errors")))
-    path = lake.path("validation", prefix)
-    results.withColumn("route", route).write.mode("overwrite").partitionBy("route").format(lake.fmt).save(path)
-    empty = lake.spark.createDataFrame([], RESULT_SCHEMA)
-    for name in ROUTES:
-        if not lake.exists("validation", f"{prefix}/route={name}"):
-            lake.write(empty, "validation", f"{prefix}/route={name}")
-    return lake.spark.read.format(lake.fmt).schema(RESULT_SCHEMA).load([f"{path}/route={n}" for n in ROUTES])
+    folder = lake.write(results.withColumn("route", route), "validation", prefix, partition_by=("route",))
+    return lake.spark.read.format(lake.fmt).schema(results.schema.add("route", "string")).load(folder).drop("route")
 
 
 # ---------------------------------------------------------------------------

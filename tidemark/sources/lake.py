@@ -1,15 +1,21 @@
 """Layered table storage: bronze, silver, gold, metadata and validation.
 
 A ``Lake`` is a root folder on any Hadoop-compatible file system; each layer
-is a sub-folder and each table a Parquet (or other format) folder inside it.
-Snapshots are replaced with Spark's overwrite; history tables grow by whole
-runs, each committed by renaming a finished staging folder into place, so a
-reader never sees half a run and a rerun can tell whether its run landed.
+is a sub-folder and each table a folder inside it.  A table's rows lie in data
+folders; a small version file names those that count.  A write fills new
+folders and then adds a version file, so the earlier rows stay readable until
+the new ones are complete, and for good if the write fails.  Folders of earlier
+versions are kept; remove them when no reader needs them any more.
+
+History tables grow by whole runs, each committed by renaming a finished
+staging folder into place, so a reader never sees half a run and a rerun can
+tell whether its run landed.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +42,9 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def exists(self, layer: str, name: str) -> bool:
-        return self._fs.exists(self._Path(self.path(layer, name)))
-
     def committed(self, layer: str, name: str) -> bool:
-        """True when the table folder holds a finished Spark write."""
-        return self._fs.exists(self._Path(self.path(layer, name) + "/_SUCCESS"))
+        """True when the table has a complete version."""
+        return self._latest(layer, name) is not None
 
     def list_tables(self, layer: str) -> list[str]:
         base = self._Path(f"{self.root}/{layer}")
@@ -59,28 +62,60 @@ class Lake:
         """Create the five layer folders and an empty dashboard log if absent."""
         for layer in LAYERS:
             self._fs.mkdirs(self._Path(f"{self.root}/{layer}"))
-        if not self.exists("gold", "dashboard_log"):
+        if not self.committed("gold", "dashboard_log"):
             self.write(self.spark.createDataFrame([], DASHBOARD_SCHEMA), "gold", "dashboard_log")
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> str:
-        """Replace (or append to) a table, schema included; empty results still write."""
-        p = self.path(layer, name)
-        df.write.mode(mode).format(self.fmt).save(p)
-        return p
-
-    def write_counted(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> int:
+    def _latest(self, layer: str, name: str) -> int | None:
+        base = self._Path(self.path(layer, name) + "/_versions")
+        if not self._fs.exists(base):
+            return None
+        return max((int(f.getPath().getName().removesuffix(".json")) for f in self._fs.listStatus(base)
+                    if re.fullmatch(r"\d+\.json", f.getPath().getName())), default=None)
+
+    def version(self, layer: str, name: str) -> dict | None:
+        """What the table's latest version holds: its number, schema and data folders (``parts``)."""
+        latest = self._latest(layer, name)
+        return None if latest is None else self.read_marker(f"{layer}/{name}/_versions/{latest}.json") | {"number": latest}
+
+    def new_folder(self, layer: str, name: str) -> str:
+        """The name of an unused data folder, relative to the table; its rows count once ``switch`` names it."""
+        return f"data-{uuid.uuid4().hex[:12]}"
+
+    def switch(self, layer: str, name: str, schema: T.StructType, parts: dict[str, str], after: int | None, **notes) -> None:
+        """Make ``parts`` the table's rows, provided that version ``after`` is still the latest one."""
+        rel = f"{layer}/{name}/_versions"
+        draft = f"{rel}/.{uuid.uuid4().hex}"
+        self.write_marker(draft, {"schema": schema.jsonValue(), "parts": parts, **notes})
+        if not self._fs.rename(self._Path(f"{self.root}/{draft}"), self._Path(f"{self.root}/{rel}/{(after or 0) + 1}.json")):
+            raise IOError(f"{layer}.{name} was written by another job at the same time; run this one again")
+
+    def write(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
+        """Replace a table, schema included; empty results still write.  Returns the folder of its rows."""
+        after, folder = self._latest(layer, name), self.new_folder(layer, name)
+        df.write.partitionBy(*partition_by).format(self.fmt).save(f"{self.path(layer, name)}/{folder}")
+        self.switch(layer, name, df.schema, {"all": folder}, after)
+        return f"{self.path(layer, name)}/{folder}"
+
+    def write_counted(self, df: DataFrame, layer: str, name: str) -> int:
         """Write a table and return its row count, observed during the write (no second scan)."""
         from pyspark.sql import Observation
         from pyspark.sql import functions as F
         seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-        self.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, name, mode)
+        self.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, name)
         return int(seen.get.get("rows", 0))
 
-    def read(self, layer: str, name: str, merge_schema: bool = False) -> DataFrame:
-        reader = self.spark.read.format(self.fmt)
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        return reader.load(self.path(layer, name))
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The latest version of a table."""
+        found = self.version(layer, name)
+        if found is None:
+            raise LookupError(f"table {layer}.{name} does not exist")
+        return self.read_parts(layer, name, found, found["parts"])
+
+    def read_parts(self, layer: str, name: str, version: dict, parts) -> DataFrame:
+        """The rows of some parts of a version; columns that a part lacks are NULL."""
+        schema = T.StructType.fromJson(version["schema"])
+        paths = [f"{self.path(layer, name)}/{version['parts'][p]}" for p in parts]
+        return self.spark.read.format(self.fmt).schema(schema).load(paths) if paths else self.spark.createDataFrame([], schema)
 
     # -- whole-run commits -------------------------------------------------
     def commit_run(self, df: DataFrame, layer: str, name: str, run_id: str) -> bool:
