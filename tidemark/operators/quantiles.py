@@ -23,29 +23,40 @@ def kth_values(values: DataFrame, col: str, ranks: list[int]) -> dict[int, float
 
     ``values`` must hold only non-NULL, non-NaN numbers; ranks must be valid.
     """
-    data, v = values.select(F.col(col).cast("double").alias("v")), F.col("v")
+    found = kth_values_of_many(values.select(F.lit(0).alias("c"), F.col(col).cast("double").alias("v")), {0: ranks})
+    return {k: value for (_, k), value in found.items()}
+
+
+def kth_values_of_many(data: DataFrame, ranks: dict[int, list[int]]) -> dict[tuple[int, int], float]:
+    """As ``kth_values`` for many columns at once: ``data`` holds (c, v), the number of a column and one of its values.
+
+    All columns share each round, so the number of scans doesn't grow with them.
+    """
+    v = F.col("v")
     # Zero and both infinities have buckets of their own.
     power = F.when(v == 0, 0).when(F.abs(v) == math.inf, F.signum(v) * 5000).otherwise(F.signum(v) * (F.floor(F.log2(F.abs(v))) + 1100)).cast("long")
-    result: dict[int, float] = {}
-    # Each open part: the ranks in it, its bounds, and the number of values below it.
-    parts = [(sorted(set(ranks)), None, None, 0)] if ranks else []
+    result: dict[tuple[int, int], float] = {}
+    # Each open part: its column, the ranks in it, its bounds, and the number of values below it.
+    parts = [(c, sorted(set(wanted)), None, None, 0) for c, wanted in ranks.items() if wanted]
     while parts:
         part, bucket = F.lit(None).cast("int"), F.lit(None).cast("long")
-        for i, (_, lo, hi, _) in enumerate(parts):
-            inside = F.lit(True) if lo is None else v.between(lo, hi)
+        for i, (c, _, lo, hi, _) in enumerate(parts):
+            inside = (F.col("c") == c) & (F.lit(True) if lo is None else v.between(lo, hi))
             place = power if lo is None else F.least(F.floor((v - lo) / (hi - lo) * BUCKETS), F.lit(BUCKETS - 1)).cast("long")
             part, bucket = F.when(inside, i).otherwise(part), F.when(inside, place).otherwise(bucket)
-        counts = (data.select("v", part.alias("part"), bucket.alias("bucket")).filter("part IS NOT NULL")
-                  .groupBy("part", "bucket").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                  .orderBy("part", "bucket").collect())
+        counts: dict[int, list] = {}
+        for row in (data.select("v", part.alias("part"), bucket.alias("bucket")).filter("part IS NOT NULL")
+                    .groupBy("part", "bucket").agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+                    .orderBy("part", "bucket").collect()):
+            counts.setdefault(row["part"], []).append(row)
         narrower = []
-        for i, (wanted, _, _, below) in enumerate(parts):
-            for row in (r for r in counts if r["part"] == i):
+        for i, (c, wanted, _, _, below) in enumerate(parts):
+            for row in counts.get(i, ()):
                 here = [k for k in wanted if below <= k < below + row["n"]]
                 if here and row["lo"] == row["hi"]:
-                    result.update(dict.fromkeys(here, row["lo"]))
+                    result.update(dict.fromkeys(((c, k) for k in here), row["lo"]))
                 elif here:
-                    narrower.append((here, row["lo"], row["hi"], below))
+                    narrower.append((c, here, row["lo"], row["hi"], below))
                 below += row["n"]
         parts = narrower
     return result

@@ -122,10 +122,11 @@ def model_explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: the model's main anomaly, severity checked, confidence clipped to [0, 1]."""
     df = _assisted(spark, data_dir, "anomaly")
     _, levels = CLOSED_SETS["anomaly"]
+    answered = F.col("reply_id").isNotNull()  # columns without a reply stay NULL
     sev = F.col("r.severity")
     conf = F.least(F.greatest(F.col("r.confidence_score"), F.lit(0.0)), F.lit(1.0))
     return df.select(F.col("table_name").alias("table"), F.col("column_name").alias("column"),
-                     F.coalesce(F.col("r.reason"), F.lit("No anomaly detected")).alias("reason"),
-                     F.when(F.col("r").isNull(), F.lit("Low")).when(sev.isin(*levels), sev).alias("severity"),
-                     F.when(F.col("r").isNull(), F.lit(0.0)).otherwise(conf).alias("confidence_score"),
+                     F.when(answered, F.coalesce(F.col("r.reason"), F.lit("No anomaly detected"))).alias("reason"),
+                     F.when(answered & F.col("r").isNull(), F.lit("Low")).when(sev.isin(*levels), sev).alias("severity"),
+                     F.when(answered & F.col("r").isNull(), F.lit(0.0)).otherwise(conf).alias("confidence_score"),
                      "reply_id", "prompt")
