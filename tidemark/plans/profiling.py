@@ -47,7 +47,10 @@ def load_layer_tables(spark: SparkSession, data_dir: str, lake: Lake | None = No
         spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{name} USING parquet LOCATION '{data_dir.rstrip('/')}/{name}.parquet'")
     listed = [t.name for t in spark.catalog.listTables(db) if not t.isTemporary]
     opened = {n: profile.with_row_id(spark.table(f"{db}.{n}"), time_zone=session_time_zone(spark)) for n in sorted(listed)}
-    return profile.table_counts(opened)
+    counts = profile.table_counts(opened)
+    found = spark.createDataFrame(counts.collect(), counts.schema)  # one row per table
+    spark.sql(f"DROP DATABASE {db} CASCADE")  # made above; the tables' files stay
+    return found
 
 
 def infer_and_compare_types(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -104,6 +104,10 @@ class Lake:
         self.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, name)
         return int(seen.get.get("rows", 0))
 
+    def folder(self, layer: str, name: str) -> str:
+        """The data folder of a table that ``write`` wrote."""
+        return f"{self.path(layer, name)}/{self.version(layer, name)['parts']['all']}"
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The latest version of a table."""
         found = self.version(layer, name)
