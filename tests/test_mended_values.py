@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import double_text
 from tidemark.operators import cleaning, inference, profile, quantiles, replies, rules
+from tidemark.operators.quantiles import interpolated_quantiles
+from tidemark.operators.rules import regex_for_java
+from tidemark.plans import silver
 
 
 def test_nan_is_outside_no_fence(spark):
@@ -71,3 +74,33 @@ def test_formats_are_checked_with_long_values_and_some_dozens_of_distinct_ones(s
     codes = [(f"AB-{i:05d}", f"AB-{i % 70:05d}") for i in range(994)] + [("x" * 90, "?")] * 6
     found = {name: reason for name, reason, *_ in detect_anomalies(spark.createDataFrame(codes, "code string, few string"), rare_share=0.008)}
     assert all("unusual format (most look like AA-99999)" in reason for reason in found.values()), found
+
+
+def test_infinite_values_have_quantiles(spark):
+    rows = [(float("inf"),), (float("-inf"),), *((float(i),) for i in range(9))]
+    values = spark.createDataFrame(rows, "v double")
+    assert interpolated_quantiles(values, "v", [0.0, 0.25, 0.5, 1.0], 11) == {0.0: float("-inf"), 0.25: 1.5, 0.5: 4.0, 1.0: float("inf")}
+
+
+def test_rows_that_differ_only_in_the_place_of_null_are_told_apart(spark):
+    rows = spark.createDataFrame([(None, "a"), ("a", None)], "x string, y string")
+    assert sorted(map(repr, profile.dynamic_sample(rows, fraction=1.0).collect())) == sorted(map(repr, rows.collect()))
+
+
+def test_every_dollar_sign_ends_the_value():
+    assert [regex_for_java(p) for p in ("(^ab$)", r"a\$|b$", "[$a]$", "x")] == [r"(^ab\z)", r"a\$|b\z", r"[$a]\z", "x"]
+
+
+def test_cleaning_plans_keep_phone_numbers_and_ids(spark):
+    # Numbers and references made up for the test.
+    df = spark.createDataFrame([(f"+49 30 {i:07d}", f"ref-{i}") for i in range(60)] + [(f"+49 30 {i:07d}", f"REF-{i}") for i in range(60, 120)]
+                               + [(f"+49 40 {i:07d}", f"REF-{i}") for i in range(60)], "mobile string, parcel_ref string")
+    plan = [{"column": c, "transform": t, "args": args} for c, _, t, _, _, args in inference.plan_cleaning(df) if t]
+    cleaned, _ = silver.apply_plan(df, plan)
+    assert cleaned.filter("mobile IS NULL").count() == 0
+    assert cleaned.select("parcel_ref").distinct().count() == df.select("parcel_ref").distinct().count()
+
+
+def test_large_numbers_are_written_out(spark):
+    rows = spark.createDataFrame([(1e20,), (-1.5e22,), (1e7,), (0.5,)], "x double")
+    assert [r[0] for r in rows.select(double_text(F.col("x"))).collect()] == ["100000000000000000000.0", "-15000000000000000000000.0", "10000000.0", "0.5"]
