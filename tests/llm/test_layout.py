@@ -71,3 +71,11 @@ def test_shards_hold_every_record_once_in_random_order(odd_documents):
 def test_fewer_records_than_shards_and_none(odd_documents, empty_documents):
     assert sharding.shuffle_into_shards(odd_documents.limit(3), 16).count() == 3
     assert sharding.shuffle_into_shards(empty_documents, 16).count() == 0
+
+
+def test_rows_of_one_id_are_scattered(spark):
+    df = spark.range(4000).selectExpr("IF(id % 3 = 0, NULL, 7L) AS doc_id", "repeat('x', 500) AS text", "id AS own")
+    rows = sharding.shuffle_into_shards(df, 4, bucket_bytes=50_000).collect()
+    assert sorted(r.own for r in rows) == list(range(4000))
+    assert all(sorted(r.slot for r in rows if r.shard == k) == list(range(1000)) for k in range(4))
+    assert all(400 < sum(r.own < 2000 for r in rows if r.shard == k) < 600 for k in range(4))
