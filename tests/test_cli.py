@@ -10,3 +10,11 @@ def test_cli_writes_result(spark, sf001):
     main(["check_not_null", sf001, out, "--format", "json"])
     rows = spark.read.json(out).collect()
     assert {r["spec_id"] for r in rows} == {r["spec_id"] for r in JOBS["check_not_null"](spark, sf001).collect()}
+
+
+def test_histories_grow_in_a_chosen_lake(spark, sf001, tmp_path):
+    from tidemark.sources.lake import Lake
+    for run in ("one", "two"):
+        main(["apply_user_rules_gold", sf001, str(tmp_path / run), "--lake", str(tmp_path / "lake")])
+    assert len(Lake(spark, str(tmp_path / "lake")).runs("gold", "user_rule_log")) == 2
+    assert spark.read.parquet(str(tmp_path / "two")).count() == 2 * spark.read.parquet(str(tmp_path / "one")).count()

@@ -3,19 +3,35 @@
     spark-submit -m tidemark validate_by_check_specs /data/logistics /out/results
     python -m tidemark column_stats /data/logistics /out/stats --format json
 
-The job reads ``<data_dir>/<table>.parquet`` tables and its result is
-written to the output folder (Parquet by default).
+    python -m tidemark ingest_folder /data/landing /out/audit --lake /data/lake
+    python -m tidemark apply_user_rules_gold /data/logistics /out/log --lake /data/lake
+
+The job reads ``<data_dir>/<table>.parquet`` tables (``ingest_folder``: the files of a landing
+folder) and its result is written to the output folder (Parquet by default).  Jobs
+that keep tables write them to ``--lake``, so that histories grow from run to run.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import assist, gold, profiling, silver, validation
+from tidemark.plans import assist, gold, learning, profiling, quarantine, silver, validation
+from tidemark.session import fresh_folder
+from tidemark.sources.lake import Lake
+from tidemark.sources.landing import ingest_folder
+
+def _ingest(spark: SparkSession, folder: str, lake: Lake | None = None):
+    return ingest_folder(spark, folder, lake or Lake(spark, fresh_folder(spark, "lake")))
+
 
 JOBS = {
+    "ingest_folder": _ingest,
+    "quarantine_failing_rows": quarantine.quarantine_failing_rows,
+    "measure_cleaning_effect": quarantine.measure_cleaning_effect,
+    "learn_check_specs": learning.learn_check_specs,
     "validate_by_check_specs": validation.validate_by_check_specs,
     "validate_tables": validation.validate_tables,
     "failure_summary": validation.failure_summary,
@@ -57,9 +73,13 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", help="folder to write the job's result to")
     parser.add_argument("--format", default="parquet", choices=("parquet", "json", "csv", "orc"))
+    parser.add_argument("--lake", help="folder of the layered tables that the job adds to")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    if args.lake and "lake" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no tables, so --lake has no use")
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = job(spark, args.data_dir, **({"lake": Lake(spark, args.lake)} if args.lake else {}))
     writer = result.write.mode("overwrite").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", True)
