@@ -98,6 +98,44 @@ def quarantine_failing_rows(spark: SparkSession, data_dir: str, lake: Lake | Non
     return out
 
 
+def failure_sources(df: DataFrame, specs: list[Spec], sets: ValueSets, source_columns: tuple[str, ...]) -> DataFrame:
+    """Per spec and source column, the groups of rows with failures, and how their share compares with the whole table's.
+
+    A group is all rows with one value in the source column, NULL included.  One shuffle counts rows and failures of
+    all groups; its result is written, as the table's totals are read from it too.
+    """
+    spark = df.sparkSession
+    tagged, faults = tag_failures(df, specs, sets)
+    ids = [s.spec_id for s in specs if s.spec_id not in faults]
+    tz = session_time_zone(spark)
+    groups = F.array(*(F.struct(F.lit(c).alias("source_column"), value_text(F.col(f"`{c}`"), df.schema[c].dataType, tz).alias("source_value")) for c in source_columns))
+    folder = fresh_folder(spark, "failure-sources")
+    counted = tagged.select("failed_specs", F.inline(groups)).groupBy("source_column", "source_value").agg(
+        F.count("*").alias("rows"), *(F.count_if(F.array_contains("failed_specs", F.lit(i).cast("long"))).alias(f"f{i}") for i in ids))
+    counted.write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    whole = counted.filter(F.col("source_column") == source_columns[0]).agg(F.sum("rows").alias("rows"), *(F.sum(f"f{i}").alias(f"f{i}") for i in ids)).first()
+    per_spec = [F.struct(F.lit(i).cast("long").alias("spec_id"), F.col(f"f{i}").alias("failed_rows"), F.lit(whole[f"f{i}"] / whole["rows"]).alias("usual"))
+                for i in ids if whole[f"f{i}"]]
+    failures = F.array(*per_spec) if per_spec else F.array().cast("array<struct<spec_id:bigint,failed_rows:bigint,usual:double>>")
+    share = F.col("failed_rows") / F.col("rows")
+    return counted.select("source_column", "source_value", "rows", F.inline(failures)).filter("failed_rows > 0").select(
+        "spec_id", "source_column", "source_value", "rows", "failed_rows", share.alias("failed_share"), (share / F.col("usual")).alias("lift"))
+
+
+# Where rows of a table come from: files, depots, shippers and scanners.
+SOURCE_COLUMNS = {"shipments": ("source_file", "origin_depot", "shipper_id"), "tracking_scans": ("depot_code", "scanner_id")}
+
+
+def find_failure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files, depots, shippers and scanners bring more failing shipments and scans than their share."""
+    specs, sets = tagging_specs(read_table(spark, data_dir, "check_specs")), ValueSets(read_table(spark, data_dir, "approved_values"))
+    jobs = [lambda t=t, columns=columns: failure_sources(read_table(spark, data_dir, t, spread_out=True), [s for s in specs if s.table_name == t], sets, columns)
+            for t, columns in SOURCE_COLUMNS.items()]
+    first, second = run_concurrently(jobs)
+    return first.unionByName(second)
+
+
 def cleaning_effect(df: DataFrame, plan: list[dict], specs: list[Spec], sets: ValueSets) -> DataFrame:
     """Per spec: rows that fail before and after cleaning by ``plan``, and values that cleaning blanked.
 
