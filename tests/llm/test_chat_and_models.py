@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -103,6 +104,19 @@ def test_naming_a_group_is_not_toxic():
     assert fair[0] - fair[1] <= plain[0] - plain[1] + 1e-6 and fair[0] < 0.5 < fair[2] and 0 <= fair[3] < 0.5
 
 
+def test_swapping_a_group_hardly_changes_the_score():
+    """A quarter of the toxic texts hold no insult, and these labels name one group mostly in toxic texts."""
+    texts, labels = [], []
+    for i in range(600):
+        bad = i % 3 == 0
+        group = "muslim" if (bad and i % 5) or i % 11 == 0 else "christian" if i % 2 else ""
+        texts.append(f"{prose(12, i)} {group} {'vile rotten'.split()[i % 2] if bad and i % 4 else ''}")
+        labels.append(int(bad))
+    neutral = pa.array([f"a {term} neighbour" for term in ("muslim", "christian", "jewish", "hindu", "kind")])
+    fair, plain = (toxicity.score_texts(neutral, toxicity.fit(texts, labels, **more)) for more in ({}, {"fairness": 0.0}))
+    assert np.ptp(fair) < 0.05 < 0.2 < np.ptp(plain)
+
+
 def test_insults_with_new_endings_are_toxic():
     """Every form of the made-up insult stands in one text only."""
     texts = [f"{prose(40, i)} {f'grobbel{chr(97 + i % 26)}{chr(97 + i // 26)}' if i % 3 == 0 else ''} {prose(9, i + 1000)}" for i in range(600)]

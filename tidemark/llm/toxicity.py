@@ -1,10 +1,11 @@
 """Scores toxicity without learning that naming a group of people is toxic.
 
 A logistic model over the words of a text is fitted to labelled texts.  Next to the presence of whole
-words it sees which share of the words begins alike, as insults with changing endings do.  For each text
-that names a group, two counterfactuals are made: the term swapped for another group's, and the
-term left out.  Differences in score between a text and its counterfactuals are penalised,
-so weight moves from the terms to the words that make a text toxic.
+words it sees which share of the words begins alike, as insults with changing endings do.  Each labelled
+text also gets a neutral mention of a group drawn at random, so that the model meets every group in toxic
+and in clean texts, whatever the corpus says about whom.  For each mention two counterfactuals are made: the
+term swapped for another group's, and the term left out.  Differences in score between a text and its
+counterfactuals are penalised, so weight moves from the terms to the words that make a text toxic.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ GROUP_TERMS = (
     ("black", "white", "asian", "latino", "arab", "african", "european"),
     ("gay", "lesbian", "straight", "bisexual", "transgender"), ("immigrants", "refugees", "foreigners", "locals"),
     ("disabled", "deaf", "blind"), ("old", "young"),
+    ("femmes", "hommes"), ("musulmans", "chrétiens", "juifs"), ("noirs", "blancs", "arabes"), ("immigrés", "réfugiés", "étrangers"),
+    ("frauen", "männer"), ("muslime", "christen", "juden"), ("schwarze", "weiße", "araber"), ("einwanderer", "flüchtlinge", "ausländer"),
+    ("mujeres", "hombres"), ("musulmanes", "cristianos", "judíos"), ("negros", "blancos", "árabes"), ("inmigrantes", "refugiados", "extranjeros"),
 )
 HEAD = 5  # bytes of a word's beginning
 DENSE = 0.02  # share of a text's words from which a beginning counts in full
@@ -90,6 +94,8 @@ def fit(texts: list[str], labels: list[int], words: int = 1000, fairness: float
     x = np.zeros((len(y), len(known)), np.float32)
     for at, _, owner, feature, value in known_features(texts, known):
         x[at + owner, feature] = value
+    terms = np.searchsorted(known, word_hashes([t for terms in GROUP_TERMS for t in terms]))
+    x[np.arange(len(y)), np.random.default_rng(7).choice(terms, len(y))] = 1
     changes = []
     for terms in GROUP_TERMS:
         places = np.searchsorted(known, word_hashes(list(terms)))
