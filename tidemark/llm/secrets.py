@@ -1,15 +1,17 @@
 """Finds secrets: known forms by pattern, and other random-looking strings by a battery of tests.
 
 A long run of letters and digits is a candidate.  Its encoding is inferred from its
-characters.  Three tests ask whether it could be uniformly random in that
-alphabet: chi-squared on eight equal parts of the alphabet, a runs test on its two halves and the
-serial correlation of neighbours.  Strings that fail are identifiers or words.  How small a
+characters.  Four tests ask whether it could be uniformly random in that
+alphabet: chi-squared on eight equal parts of the alphabet, a runs test on its two halves, the
+serial correlation of neighbours, and one that looks for words.  Strings that fail are identifiers or words.  How small a
 p-value has to be is settled over the whole corpus by false-discovery control, apart for each range of
 lengths, as long strings give themselves away more easily than short ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -30,6 +32,7 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64 for links": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
+COMMON = "etaoinsrl"  # letters that make up most of the words of many languages
 FALSE_REJECTIONS = 0.05
 
 
@@ -38,18 +41,49 @@ def upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
 
 
-def _eighths(found: Column) -> Column:
-    """The string with each character as the eighth (0 to 7) of the inferred alphabet it lies in; null if none fits."""
-    out = F.lit(None).cast("string")
+def _by_alphabet(found: Column, value: Callable[[str], Column]) -> Column:
+    """``value`` of the narrowest alphabet that holds all characters of the string; null if none does."""
+    out = F.lit(None)
     for letters in reversed(ALPHABETS.values()):
-        codes = "".join(str(8 * i // len(letters)) for i in range(len(letters)))
         inside = F.regexp_like(found, F.lit(f"^[{letters.replace('-', chr(92) + '-')}]+$"))
-        out = F.when(inside, F.translate(found, letters, codes)).otherwise(out)
+        out = F.when(inside, value(letters)).otherwise(out)
+    return out
+
+
+def _eighths(found: Column) -> Column:
+    """The string with each character as the eighth (0 to 7) of the inferred alphabet it lies in; null if none fits."""
+    codes = lambda letters: "".join(str(8 * i // len(letters)) for i in range(len(letters)))
+    out = _by_alphabet(found, lambda letters: F.translate(found, letters, codes(letters)))
     return F.when(F.regexp_like(found, F.lit("[0-9]")) & F.regexp_like(found, F.lit("[A-Za-z]")), out)
 
 
-def randomness(eighths: Column) -> Column:
-    """The smallest p-value of the three tests, corrected for their number."""
+def _kind_of(c: str) -> str:
+    return "a" if c.islower() else "A" if c.isupper() else "0"
+
+
+def wordiness(found: Column) -> Column:
+    """How far the string leans towards words, as a standard normal value if it is random in its alphabet.
+
+    Words hold more common letters, and change less often between capitals, small letters and other characters.
+    """
+    n = F.length(found).cast("double")
+    common = n - F.length(F.translate(found, COMMON + COMMON.upper(), ""))
+    every = "".join(dict.fromkeys("".join(ALPHABETS.values())))
+    kinds = F.translate(found, every, "".join(map(_kind_of, every)))
+    for kind in "aA0":
+        kinds = F.regexp_replace(kinds, f"{kind}{{2,}}", kind)
+    changes = F.length(kinds) - 1
+
+    def leaning(letters: str) -> Column:
+        p = sum(c.lower() in COMMON for c in letters) / len(letters)
+        q = 1 - sum((sum(_kind_of(c) == kind for c in letters) / len(letters)) ** 2 for kind in "aA0")
+        return ((common - n * p) / F.sqrt(n * (p * (1 - p))) + ((n - 1) * q - changes) / F.sqrt((n - 1) * (q * (1 - q)))) / 2 ** 0.5
+
+    return _by_alphabet(found, leaning)
+
+
+def randomness(eighths: Column, words: Column) -> Column:
+    """The smallest p-value of the four tests, corrected for their number; ``words`` is the string's ``wordiness``."""
     n = F.length(eighths).cast("double")
     count = lambda c: (n - F.length(F.replace(eighths, F.lit(c), F.lit("")))).cast("double")
     chi = sum(((count(str(i)) - n / 8) * (count(str(i)) - n / 8) for i in range(8)), F.lit(0.0)) / (n / 8)
@@ -64,7 +98,7 @@ def randomness(eighths: Column) -> Column:
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
     pairs = F.zip_with(F.slice(value, F.lit(1), F.size(value) - 1), F.slice(value, F.lit(2), F.size(value) - 1), lambda a, b: a * b)
     follows = 2 * upper_tail(F.abs(total(pairs) / total(F.transform(value, lambda x: x * x))) * F.sqrt(n))
-    return F.least(F.lit(1.0), 3 * F.least(uneven, grouped, follows))
+    return F.least(F.lit(1.0), 4 * F.least(uneven, grouped, follows, F.when(words > 0, upper_tail(words)).otherwise(1.0)))
 
 
 def _thresholds(tested: DataFrame) -> dict[int, int]:
@@ -95,10 +129,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     base = F.concat(labelled(F.filter("a", lambda s: value(s) >= 8), 0, "assign"),
                     labelled(F.filter("k", lambda s: F.length(s["found"]) >= 16), 1, "access"), labelled(F.col("h"), 2, "hex"))
     free = F.filter("c", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    tested = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _eighths(s["found"]).alias("eighths")))
+    tested = F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _eighths(s["found"]).alias("eighths"), wordiness(s["found"]).alias("words")))
     scan = located.select(id_col, base.alias("base"), "c").select(id_col, "base", tested.alias("c"))
     p = F.transform(F.filter("c", lambda s: s["eighths"].isNotNull()), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), randomness(s["eighths"]).alias("p")))
+        s["start"].alias("start"), s["end"].alias("end"), randomness(s["eighths"], s["words"]).alias("p")))
     tenth = lambda s: F.least(F.lit(300), F.floor(-10 * F.log10(F.greatest(s["p"], F.lit(1e-30))))).cast("int")
     sizes = lambda s: F.floor(F.log2((s["end"] - s["start"]).cast("double"))).cast("int")
     scan = stored(scan.select(id_col, "base", p.alias("c")).select(id_col, "base", F.transform("c", lambda s: F.struct(
