@@ -18,7 +18,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import assist, gold, learning, profiling, quarantine, silver, validation
+from tidemark.plans import assist, drift, gold, learning, model_results, profiling, quarantine, silver, validation, violations
 from tidemark.session import fresh_folder
 from tidemark.sources.lake import Lake
 from tidemark.sources.landing import ingest_folder
@@ -31,6 +31,11 @@ JOBS = {
     "ingest_folder": _ingest,
     "quarantine_failing_rows": quarantine.quarantine_failing_rows,
     "measure_cleaning_effect": quarantine.measure_cleaning_effect,
+    "find_failure_sources": quarantine.find_failure_sources,
+    "detect_monthly_drift": drift.detect_monthly_drift,
+    "track_rule_violations": violations.track_rule_violations,
+    "publish_model_metadata": model_results.publish_model_metadata,
+    "apply_model_cleaning": model_results.apply_model_cleaning,
     "learn_check_specs": learning.learn_check_specs,
     "validate_by_check_specs": validation.validate_by_check_specs,
     "validate_tables": validation.validate_tables,
