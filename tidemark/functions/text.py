@@ -20,6 +20,16 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
 
 
+def short_key(text: Column) -> Column:
+    """Bytes that are equal exactly where texts are equal, and never more than 33.
+
+    Texts of up to 32 bytes stand for themselves, longer ones for their SHA-256 behind a byte that begins no text.
+    Groupings by this key need memory for the number of texts, not for their length.
+    """
+    plain = text.cast("binary")
+    return F.when(F.octet_length(plain) <= 32, plain).otherwise(F.concat(F.lit(b"\xff"), F.unhex(F.sha2(plain, 256))))
+
+
 def double_text(c: Column) -> Column:
     """A double as its shortest round-trip decimal with a fractional digit.
 

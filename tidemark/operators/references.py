@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import value_text
+from tidemark.functions.text import short_key, value_text
 
 # Master tables up to this many keys are broadcast to the orphan check.
 BROADCAST_KEYS = 1_000_000
@@ -66,29 +66,43 @@ def baseline_value_sets(df: DataFrame, columns: list[str], time_col: str, before
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("rows")))
 
 
+# Columns per bit mask.
+MASK_BITS = 63
+
+
 def shared_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Which text and bigint columns share values with the first column of each table, of the same type.
 
-    All columns are turned into (column, value) pairs and made distinct once, so
-    repeated values meet the keys a single time.
+    One grouping finds, for every distinct value, the set of columns that hold it, as bit masks.  Few different sets occur;
+    pairs of columns are counted from those.
     """
-    cells, keys = [], []
+    columns = [(name, f.name, f.dataType.simpleString()) for name, df in tables.items() for f in df.schema.fields
+               if f.dataType.simpleString() in ("string", "bigint")]
+    masks = [f"m{i}" for i in range(len(columns) // MASK_BITS + 1)]
+    values = None
     for name, df in tables.items():
-        fields = [f for f in df.schema.fields if f.dataType.simpleString() in ("string", "bigint")]
-        items = [F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("kind"),
-                          F.col(f"`{f.name}`").cast("string").alias("value")) for f in fields]
-        cells.append(df.select(F.inline(F.array(*items))).filter("value IS NOT NULL").distinct())
-        keys.append((name, df.columns[0]))
-    values = cells[0]
-    for more in cells[1:]:
-        values = values.unionByName(more)
-    is_key = F.lit(False)
-    for table, column in keys:
-        is_key = is_key | ((F.col("table_name") == table) & (F.col("column_name") == column))
-    key = values.filter(is_key).select(F.col("table_name").alias("key_table"), F.col("column_name").alias("key_column"), "kind", "value")
-    totals = values.groupBy("table_name", "column_name").agg(F.count("*").alias("distinct_values"))
-    return (values.join(key, ["kind", "value"]).filter("table_name != key_table OR column_name != key_column")
-            .groupBy("table_name", "column_name", "key_table", "key_column").agg(F.count("*").alias("matched_values"))
-            .join(totals, ["table_name", "column_name"])
-            .select("table_name", "column_name", "key_table", "key_column", "distinct_values", "matched_values",
-                    (F.col("matched_values") / F.col("distinct_values")).alias("matched_share")))
+        items = []
+        for i, (_, column, kind) in enumerate(columns):
+            if columns[i][0] == name:
+                text = F.col(f"`{column}`").cast("string")
+                bits = [F.lit(1 << i % MASK_BITS if i // MASK_BITS == k else 0).cast("long").alias(m) for k, m in enumerate(masks)]
+                items.append(F.struct(F.lit(kind).alias("kind"), short_key(text).alias("value"), *bits))
+        if items:
+            cells = df.select(F.inline(F.array(*items))).filter("value IS NOT NULL")
+            values = cells if values is None else values.unionByName(cells)
+    spark = next(iter(tables.values())).sparkSession
+    out = "table_name string, column_name string, key_table string, key_column string, distinct_values long, matched_values long"
+    if values is None:
+        return spark.createDataFrame([], out + ", matched_share double")
+    sets = values.groupBy("kind", "value").agg(*(F.bit_or(m).alias(m) for m in masks)).groupBy(*masks).agg(F.count("*").alias("n"))
+    holds = lambda i: F.col(masks[i // MASK_BITS]).bitwiseAND(F.lit(1 << i % MASK_BITS).cast("long")) != 0
+    firsts = {(name, df.columns[0]) for name, df in tables.items()}
+    pairs = [(i, k) for k, key in enumerate(columns) if key[:2] in firsts for i, c in enumerate(columns) if i != k and c[2] == key[2]]
+    held = lambda i, k: F.struct(*(F.lit(x).alias(n) for n, x in zip(("table_name", "column_name", "key_table", "key_column"), columns[i][:2] + columns[k][:2])),
+                                 holds(k).alias("matched"))
+    if not pairs:
+        return spark.createDataFrame([], out + ", matched_share double")
+    found = F.filter(F.array(*(F.when(holds(i), held(i, k)) for i, k in pairs)), lambda p: p.isNotNull())
+    return (sets.select("n", F.explode(found).alias("p")).groupBy("p.table_name", "p.column_name", "p.key_table", "p.key_column")
+            .agg(F.sum("n").alias("distinct_values"), F.coalesce(F.sum(F.when(F.col("p.matched"), F.col("n"))), F.lit(0)).alias("matched_values"))
+            .filter("matched_values > 0").withColumn("matched_share", F.col("matched_values") / F.col("distinct_values")))
