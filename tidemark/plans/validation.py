@@ -179,15 +179,15 @@ def long_results(spark: SparkSession, tables: dict[str, DataFrame], outcomes: li
 def route_results(lake: Lake, results: DataFrame, prefix: str = "dq_validation") -> DataFrame:
     """Write passed, failed (RowLevel) and errors (every other failure) tables.
 
-    The long result is computed and written once, as one table partitioned by
-    ``route`` (passed, failed or errors), so reading one route reads one folder.
+    They are one table, split by ``route``, so reading one route reads one folder.  Each route is written by itself:
+    no task has to sort its rows by route, and Spark leaves out what can't belong to it, so failing rows are computed once.
     Returns all rows.
     """
     route = (F.when(F.col("Status") == "Passed", F.lit("passed"))
              .when(F.col("Failure_Type") == "RowLevel", F.lit("failed"))
              .otherwise(F.lit("errors")))
-    folder = lake.write(results.withColumn("route", route), "validation", prefix, partition_by=("route",))
-    return lake.spark.read.format(lake.fmt).schema(results.schema.add("route", "string")).load(folder).drop("route")
+    lake.write_split({r: results.filter(route == r) for r in ("passed", "failed", "errors")}, "route", "validation", prefix)
+    return lake.read("validation", prefix).drop("route")
 
 
 # ---------------------------------------------------------------------------

@@ -96,6 +96,15 @@ class Lake:
         self.switch(layer, name, df.schema, {"all": folder}, after)
         return f"{self.path(layer, name)}/{folder}"
 
+    def write_split(self, parts: dict[str, DataFrame], column: str, layer: str, name: str) -> str:
+        """Replace a table by frames of the same columns; each one's rows get its name as ``column`` and a folder of their own."""
+        after, folder = self._latest(layer, name), self.new_folder(layer, name)
+        for value, df in parts.items():
+            df.write.format(self.fmt).save(f"{self.path(layer, name)}/{folder}/{column}={value}")
+        schema = T.StructType([*next(iter(parts.values())).schema.fields, T.StructField(column, T.StringType())])
+        self.switch(layer, name, schema, {"all": folder}, after)
+        return f"{self.path(layer, name)}/{folder}"
+
     def write_counted(self, df: DataFrame, layer: str, name: str) -> int:
         """Write a table and return its row count, observed during the write (no second scan)."""
         from pyspark.sql import Observation
