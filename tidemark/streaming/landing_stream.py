@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import SMALL_JOBS, run_concurrently
 from tidemark.sources.lake import Lake
 from tidemark.sources.landing import AUDIT_SCHEMA, considered, error_text, read_file, table_for
 
@@ -35,22 +36,25 @@ def _now() -> str:
 
 def load_batch(spark: SparkSession, lake: Lake, files: list[dict], batch_id: int) -> None:
     """Load one micro-batch of landing files (bounded by the stream's files per trigger)."""
-    audit = []
-    for f in sorted(files, key=lambda x: (x["mtime"], x["name"])):
+    mine, audit = [], []
+    for f in sorted(files, key=lambda x: (x["mtime"], x["name"])):  # in order of arrival, which settles who owns a table
         name = f["name"]
         if not considered(name):
             continue
         table = table_for(name)
-        start = _now()
         owner_rel = f"bronze/_owners/{table}.json"
         owner = lake.read_marker(owner_rel)
         if owner is None:
             lake.write_marker(owner_rel, {"file": name})
             owner = {"file": name}
-        if owner["file"] != name:
+        if owner["file"] == name:
+            mine.append(f)
+        else:
             audit.append((name, f"bronze.{table}", "Failed", 0, f"table bronze.{table} already loaded from {owner['file']}",
-                          start, _now()))
-            continue
+                          _now(), _now()))
+
+    def load(f: dict) -> tuple:
+        name, table, start = f["name"], table_for(f["name"]), _now()
         try:
             df = read_file(spark, f["path"], name, f["size"])
             token = _file_token(f["path"], f["size"], f["mtime"])
@@ -59,11 +63,13 @@ def load_batch(spark: SparkSession, lake: Lake, files: list[dict], batch_id: int
                 records = int(seen.get.get("rows", 0))
             else:  # a replayed batch: the file's rows are already in
                 records = lake.spark.read.format(lake.fmt).load(f"{lake.path('bronze', table)}/run_id={token}").count()
-            audit.append((name, f"bronze.{table}", "Success", int(records), "", start, _now()))
+            return (name, f"bronze.{table}", "Success", int(records), "", start, _now())
         except Exception as exc:  # one bad file does not stop the batch
-            audit.append((name, f"bronze.{table}", "Failed", 0, error_text(exc), start, _now()))
+            return (name, f"bronze.{table}", "Failed", 0, error_text(exc), start, _now())
+
+    audit += run_concurrently([lambda f=f: load(f) for f in mine], SMALL_JOBS)
     if audit:
-        lake.commit_run(spark.createDataFrame(audit, AUDIT_SCHEMA), *STREAM_AUDIT, f"batch-{batch_id}")
+        lake.commit_run(spark.createDataFrame(audit, AUDIT_SCHEMA).coalesce(1), *STREAM_AUDIT, f"batch-{batch_id}")
 
 
 def start_landing_stream(spark: SparkSession, folder: str, lake: Lake, checkpoint: str,
@@ -86,8 +92,6 @@ def start_landing_stream(spark: SparkSession, folder: str, lake: Lake, checkpoin
 
 def streamed_bronze_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Records loaded per bronze table across all committed files."""
-    rows = []
-    for t in lake.list_tables("bronze"):
-        if lake.runs("bronze", t):
-            rows.append((f"bronze.{t}", lake.read_history("bronze", t).count()))
+    rows = run_concurrently([lambda t=t: (f"bronze.{t}", lake.read_history("bronze", t).count())
+                             for t in lake.list_tables("bronze") if lake.runs("bronze", t)], SMALL_JOBS)
     return spark.createDataFrame(rows, "table_name string, rows long")
