@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.rules import ValueSets
 from tidemark.plans import gold, silver, validation
+from tidemark.session import run_concurrently
 from tidemark.sources.lake import DASHBOARD_SCHEMA, Lake
 
 # The schema of each layer; callers may choose other names.
@@ -53,7 +54,8 @@ def refresh_layers(spark: SparkSession, lake: Lake, check_specs: DataFrame, appr
         name_folder(spark, schemas["validation"], table, f"{folder}/route={route}", results, lake.fmt)
 
     moment = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    log = [row for name, df in bronze.items() for row in silver.clean_table(spark, lake, name, df, plans.get(name, []), moment)]
+    cleaning = [lambda name=name, df=df: silver.clean_table(spark, lake, name, df, plans.get(name, []), moment) for name, df in bronze.items()]
+    log = [row for rows in run_concurrently(cleaning) for row in rows]
     lake.write(spark.createDataFrame(log, silver.LOG_SCHEMA), "metadata", "cleaning_log")
     name_folder(spark, schemas["metadata"], "data_cleaning_log", lake.folder("metadata", "cleaning_log"), fmt=lake.fmt)
     for name in bronze:

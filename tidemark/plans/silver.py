@@ -160,17 +160,28 @@ def apply_plan(df: DataFrame, plan: list[dict]) -> tuple[DataFrame, dict[str, st
 
 
 def _profile(df: DataFrame) -> dict[str, tuple[int, int]]:
-    """NULL count (NaN is not NULL here) and distinct non-NULL count per column, one scan."""
+    """NULL count (NaN is not NULL here) and distinct non-NULL count per column, one scan.
+
+    A cell is a number (``d`` or ``l``) or the short key of its text (``s``), so that a task holds few bytes for each.
+    """
     items = []
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        text = F.to_json(c) if isinstance(f.dataType, (T.MapType, T.ArrayType, T.StructType)) else c.cast("string")
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            text = F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string"))
-        items.append(F.struct(F.lit(i).alias("i"), text.alias("s")))
-    per = (df.select(F.inline(F.array(*items))).groupBy("i", "s").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("i").agg(F.sum(F.when(F.col("s").isNull(), F.col("n"))).alias("nulls"),
-                             F.count("s").alias("distinct")))
+        c, kind = F.col(f"`{f.name}`"), f.dataType
+        d, l, s = F.lit(None).cast("double"), F.lit(None).cast("long"), F.lit(None).cast("binary")
+        if isinstance(kind, (T.DoubleType, T.FloatType)):
+            d = c.cast("double")
+        elif isinstance(kind, T.TimestampType):
+            l = F.unix_micros(c)
+        elif isinstance(kind, T.DateType):
+            l = F.unix_date(c).cast("long")
+        elif isinstance(kind, (T.IntegralType, T.BooleanType)):
+            l = c.cast("long")
+        else:
+            s = tx.short_key(F.to_json(c) if isinstance(kind, (T.MapType, T.ArrayType, T.StructType)) else c.cast("string"))
+        items.append(F.struct(F.lit(i).alias("i"), d.alias("d"), l.alias("l"), s.alias("s")))
+    held = F.col("d").isNotNull() | F.col("l").isNotNull() | F.col("s").isNotNull()
+    per = (df.select(F.inline(F.array(*items))).groupBy("i", "d", "l", "s").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("i").agg(F.sum(F.when(~held, F.col("n"))).alias("nulls"), F.count_if(held).alias("distinct")))
     got = {r["i"]: (int(r["nulls"] or 0), int(r["distinct"])) for r in per.collect()}  # one row per column
     return {f.name: got.get(i, (0, 0)) for i, f in enumerate(df.schema.fields)}
 
