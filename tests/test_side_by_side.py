@@ -64,3 +64,16 @@ def test_profile_tells_cells_apart(spark):
     df = spark.createDataFrame([(0.0, long_text, 1, True), (-0.0, long_text + "y", 1, None), (float("nan"), "", None, False), (None, None, 2, None)],
                                "d double, s string, l long, b boolean")
     assert silver._profile(df) == {"d": (1, 2), "s": (1, 3), "l": (1, 2), "b": (2, 2)}
+
+
+def test_profile_groups_few_columns_of_a_large_table_at_a_time(spark, monkeypatch):
+    df = spark.createDataFrame([(k, f"t{k % 3}", None if k % 2 else 0.5, k % 5) for k in range(10)], "a long, b string, c double, d int")
+    groupings, count = [], silver._count_cells
+    monkeypatch.setattr(silver, "_count_cells", lambda df, places: groupings.append(len(places)) or count(df, places))
+    found = {}
+    for cells in (1000, 30, 1):
+        monkeypatch.setattr(silver, "CELLS_TOGETHER", cells)
+        groupings.clear()
+        assert silver._profile(df) == {"a": (0, 10), "b": (0, 3), "c": (5, 1), "d": (0, 5)}
+        found[cells] = sorted(groupings)
+    assert found == {1000: [4], 30: [1, 3], 1: [1, 1, 1, 1]}

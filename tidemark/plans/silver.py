@@ -159,13 +159,32 @@ def apply_plan(df: DataFrame, plan: list[dict]) -> tuple[DataFrame, dict[str, st
     return out, status
 
 
+# A task that counts distinct values holds those of its rows.  Columns are counted together up to so many cells of a table.
+CELLS_TOGETHER = 8_000_000
+
+
 def _profile(df: DataFrame) -> dict[str, tuple[int, int]]:
-    """NULL count (NaN is not NULL here) and distinct non-NULL count per column, one scan.
+    """NULL count (NaN is not NULL here) and distinct non-NULL count per column; each column is read once.
+
+    The columns of a small table share one grouping.  A large one's are grouped a few at a time, down to one by one,
+    so that what a task holds doesn't grow with the number of columns.
+    """
+    fields = df.schema.fields
+    width = max(1, CELLS_TOGETHER // max(1, df.count()))
+    parts = [range(i, min(i + width, len(fields))) for i in range(0, len(fields), width)]
+    rows = [r for part in run_concurrently([lambda p=p: _count_cells(df, p).collect() for p in parts]) for r in part]  # one row per column
+    got = {r["i"]: (int(r["nulls"] or 0), int(r["distinct"])) for r in rows}
+    return {f.name: got.get(i, (0, 0)) for i, f in enumerate(fields)}
+
+
+def _count_cells(df: DataFrame, places: range) -> DataFrame:
+    """(i, nulls, distinct) of the columns at some places, from one grouping.
 
     A cell is a number (``d`` or ``l``) or the short key of its text (``s``), so that a task holds few bytes for each.
     """
     items = []
-    for i, f in enumerate(df.schema.fields):
+    for i in places:
+        f = df.schema.fields[i]
         c, kind = F.col(f"`{f.name}`"), f.dataType
         d, l, s = F.lit(None).cast("double"), F.lit(None).cast("long"), F.lit(None).cast("binary")
         if isinstance(kind, (T.DoubleType, T.FloatType)):
@@ -180,10 +199,8 @@ def _profile(df: DataFrame) -> dict[str, tuple[int, int]]:
             s = tx.short_key(F.to_json(c) if isinstance(kind, (T.MapType, T.ArrayType, T.StructType)) else c.cast("string"))
         items.append(F.struct(F.lit(i).alias("i"), d.alias("d"), l.alias("l"), s.alias("s")))
     held = F.col("d").isNotNull() | F.col("l").isNotNull() | F.col("s").isNotNull()
-    per = (df.select(F.inline(F.array(*items))).groupBy("i", "d", "l", "s").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("i").agg(F.sum(F.when(~held, F.col("n"))).alias("nulls"), F.count_if(held).alias("distinct")))
-    got = {r["i"]: (int(r["nulls"] or 0), int(r["distinct"])) for r in per.collect()}  # one row per column
-    return {f.name: got.get(i, (0, 0)) for i, f in enumerate(df.schema.fields)}
+    return (df.select(F.inline(F.array(*items))).groupBy("i", "d", "l", "s").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("i").agg(F.sum(F.when(~held, F.col("n"))).alias("nulls"), F.count_if(held).alias("distinct")))
 
 
 LOG_SCHEMA = ("table_name string, saved_table_name string, column_name string, data_type string, status string, "
